@@ -11,8 +11,11 @@ from pyspark.sql import DataFrame, functions as F
 from postingflow.functions import columns as C
 
 CARD_KEY = ["page_no", "run_id", "fetched_at", "position"]
-# Arrival order of a card: when its listing page was fetched, then where.
-SEQ = F.struct("fetched_at", "page_no", "position")
+
+
+def seq() -> F.Column:
+    """Arrival order of a card: when its listing page was fetched, then where."""
+    return F.struct("fetched_at", "page_no", "position")
 
 
 def run_windows(crawl_runs: DataFrame, totals: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from postingflow import schemas
 from postingflow.functions import columns as C
-from postingflow.operators.frontier import SEQ
+from postingflow.operators.frontier import seq
 
 JOB_COLUMNS = schemas.JOB_COLUMNS
 
@@ -42,7 +42,7 @@ def job_upsert(stored_job: DataFrame, new_rows: DataFrame) -> DataFrame:
     last = (
         new_rows.withColumn("job_key", C.job_key("job_id"))
         .groupBy("job_key")
-        .agg(F.max_by(F.struct(*JOB_COLUMNS), SEQ).alias("r"))
+        .agg(F.max_by(F.struct(*JOB_COLUMNS), seq()).alias("r"))
         .select("job_key", "r.*")
     )
     stored = stored_job.withColumn("job_key", C.job_key("job_id"))
@@ -67,7 +67,7 @@ def new_job_postings(postings: DataFrame, stored_job: DataFrame) -> DataFrame:
     firsts = (
         postings.withColumn("job_key", C.job_key("job_id"))
         .groupBy("job_key")
-        .agg(F.min_by(F.struct(*[c for c in postings.columns]), SEQ).alias("p"))
+        .agg(F.min_by(F.struct(*[c for c in postings.columns]), seq()).alias("p"))
         .select("job_key", "p.*")
     )
     return firsts.join(stored_keys(stored_job), "job_key", "left_anti")
@@ -95,7 +95,7 @@ def label_occurrences(postings: DataFrame) -> DataFrame:
             postings.select(
                 F.lit(dim).alias("dimension"),
                 C.strip_text("job_id").alias("job_id"),
-                SEQ.alias("seq"),
+                seq().alias("seq"),
                 F.posexplode(arr).alias("pos", "label"),
             ).where(F.col("label").isNotNull())
         )
