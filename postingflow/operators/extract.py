@@ -199,8 +199,36 @@ def total_pages(listing_pages: DataFrame) -> DataFrame:
         .select("run_id", F.col("c.page_no").alias("first_page_no"), F.col("c.fetched_at").alias("first_fetched_at"), "c.html")
     )
     raw = _arrow_map(first, [StructField("total_text", STR)], _total_value)
-    text = C.strip_text("total_text")
-    return raw.select("run_id", "first_page_no", "first_fetched_at", C.to_int(text).alias("total_pages"))
+    return raw.select("run_id", "first_page_no", "first_fetched_at", _total_int("total_text").alias("total_pages"))
+
+
+def _total_int(c):
+    return C.to_int(C.strip_text(c))
+
+
+def capture_totals(listing_pages: DataFrame) -> DataFrame:
+    """Every capture's reported total as raw text, plus whether it had html.
+
+    Used where captures arrive over time and the run's first capture is not
+    known in advance; each capture is parsed once.
+    """
+    pages = listing_pages.select(
+        "run_id", "page_no", "fetched_at", F.col("html").isNotNull().alias("has_html"), "html"
+    )
+    return _arrow_map(pages, [StructField("total_text", STR)], _total_value)
+
+
+def totals_from_text(captures: DataFrame) -> DataFrame:
+    """Total page count per run from its first capture, over capture_totals rows."""
+    first = captures.groupBy("run_id").agg(
+        F.min_by(F.struct("page_no", "fetched_at", "total_text"), F.struct("fetched_at", "page_no", "total_text")).alias("c")
+    )
+    return first.select(
+        "run_id",
+        F.col("c.page_no").alias("first_page_no"),
+        F.col("c.fetched_at").alias("first_fetched_at"),
+        _total_int("c.total_text").alias("total_pages"),
+    )
 
 
 # --- detail pages -----------------------------------------------------------

@@ -459,3 +459,68 @@ def crawl_run_summary(spark: SparkSession, root: str) -> DataFrame:
     listing, runs = _t(spark, root, "listing_pages", "crawl_runs")
     windows = FR.run_windows(runs, E.total_pages(listing))
     return A.crawl_run_summary(runs, listing, windows)
+
+
+# --- stores -------------------------------------------------------------------------
+
+# An in-process database for the round trip: Derby's in-memory engine ships
+# with Spark.  It is visible to this JVM only, so on a cluster pass the URL
+# of a shared database instead.
+DEFAULT_JDBC_URL = "jdbc:derby:memory:postingflow;create=true"
+
+
+def database_round_trip(spark: SparkSession, root: str, url: str = DEFAULT_JDBC_URL) -> DataFrame:
+    from postingflow.plans.store import jdbc_round_trip
+
+    return jdbc_round_trip(T.table_scan(spark, root), url, "STORED_JOB")
+
+
+# --- streaming ------------------------------------------------------------------------
+
+
+def _stream_source(root, name):
+    return (root, f"{name}.parquet")
+
+
+def _stream_dirs(spark, name):
+    from postingflow.streaming.monitors import fresh_dirs
+
+    return fresh_dirs(spark, name)
+
+
+def card_stream_dedup(spark: SparkSession, root: str) -> DataFrame:
+    from postingflow.streaming import monitors
+
+    out, ckpt = _stream_dirs(spark, "card_stream_dedup")
+    return monitors.card_stream_dedup(spark, _stream_source(root, "listing_pages"), out, ckpt)
+
+
+def latest_capture_stream(spark: SparkSession, root: str) -> DataFrame:
+    from postingflow.streaming import monitors
+
+    out, ckpt = _stream_dirs(spark, "latest_capture_stream")
+    return monitors.latest_capture_stream(spark, _stream_source(root, "detail_pages"), out, ckpt)
+
+
+def card_rejects_stream(spark: SparkSession, root: str) -> DataFrame:
+    from postingflow.streaming import monitors
+
+    out, ckpt = _stream_dirs(spark, "card_rejects_stream")
+    return monitors.card_rejects_stream(spark, _stream_source(root, "listing_pages"), out, ckpt)
+
+
+def progress_stream(spark: SparkSession, root: str) -> DataFrame:
+    from postingflow.streaming import monitors
+
+    out, ckpt = _stream_dirs(spark, "progress_stream")
+    runs = T.load(spark, root, "crawl_runs")
+    return monitors.progress_stream(spark, _stream_source(root, "listing_pages"), runs, out, ckpt)
+
+
+def posting_ingest_stream(spark: SparkSession, root: str) -> DataFrame:
+    from postingflow.streaming import ingest_stream as S
+
+    out, ckpt = _stream_dirs(spark, "posting_ingest_stream")
+    stored = T.load_all(spark, root, ("stored_job", "dimension_label", "job_link", "crawl_runs"))
+    S.ingest_stream(spark, _stream_source(root, "listing_pages"), _stream_source(root, "detail_pages"), stored, out, ckpt)
+    return S.read_store(spark, out, "job").select(*schemas.JOB_COLUMNS)
