@@ -145,9 +145,14 @@ def label_ids(dimension_label: DataFrame) -> DataFrame:
 
 
 def new_links(first_postings: DataFrame, dimension_label: DataFrame, job_link: DataFrame) -> DataFrame:
-    """Distinct (job_id, dimension, label_id) links of new jobs, minus stored pairs."""
+    """Distinct (job_id, dimension, label_id) links of new jobs, minus stored pairs.
+
+    The label table here is derived from the batch, so its size is only known
+    at run time: adaptive execution broadcasts it once the shuffle statistics
+    show it is small, instead of running the batch twice to count it.
+    """
     occ = label_occurrences(first_postings).withColumn("k", C.collated("label"))
-    ids = bounded_broadcast(label_ids(dimension_label))
+    ids = label_ids(dimension_label)
     links = occ.join(ids, ["dimension", "k"], "inner").select("job_id", "dimension", "label_id").distinct()
     return links.join(job_link.select("job_id", "dimension", "label_id"), ["job_id", "dimension", "label_id"], "left_anti")
 
