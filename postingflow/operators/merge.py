@@ -8,8 +8,6 @@ stay cheap when one key holds a large share of the rows.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window, functions as F
 
 from postingflow import schemas
@@ -88,18 +86,21 @@ def _label_arrays(postings: DataFrame):
 
 
 def label_occurrences(postings: DataFrame) -> DataFrame:
-    """One row per label occurrence: dimension, label, seq, pos, job_id."""
-    parts = []
-    for dim, arr in _label_arrays(postings).items():
-        parts.append(
-            postings.select(
-                F.lit(dim).alias("dimension"),
-                C.strip_text("job_id").alias("job_id"),
-                seq().alias("seq"),
-                F.posexplode(arr).alias("pos", "label"),
-            ).where(F.col("label").isNotNull())
-        )
-    return reduce(DataFrame.unionByName, parts)
+    """One row per label occurrence: dimension, label, seq, pos, job_id.
+
+    All five dimensions come out of a single explode, so the postings (and
+    the parse behind them) are read once, not once per dimension.
+    """
+    def tag(dim):
+        return lambda x, i: F.struct(F.lit(dim).alias("dimension"), i.alias("pos"), x.alias("label"))
+
+    tagged = [F.transform(arr, tag(dim)) for dim, arr in _label_arrays(postings).items()]
+    occ = postings.select(
+        C.strip_text("job_id").alias("job_id"),
+        seq().alias("seq"),
+        F.explode(F.concat(*[F.coalesce(t, F.array().cast("array<struct<dimension:string,pos:int,label:string>>")) for t in tagged])).alias("o"),
+    )
+    return occ.select("o.dimension", "job_id", "seq", "o.pos", "o.label").where(F.col("label").isNotNull())
 
 
 def distinct_labels(postings: DataFrame) -> DataFrame:

@@ -43,7 +43,7 @@ def default_as_of(tables: dict) -> str:
 
 def _ingest(spark, root, skip_known=True, **kw) -> I.Ingest:
     tables = T.load_all(spark, root, INGEST_TABLES)
-    return I.plan_ingest(tables, default_as_of(tables), skip_known=skip_known, **kw)
+    return I.plan_ingest(tables, default_as_of(tables), skip_known=skip_known, stage_parsed=True, **kw)
 
 
 def _good_cards(spark, root) -> DataFrame:
