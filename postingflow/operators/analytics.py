@@ -396,18 +396,24 @@ def near_duplicate_postings(
 def industry_suggestion(
     stored_job: DataFrame, job_link: DataFrame, dimension_label: DataFrame, suspect_id: int = 1
 ) -> DataFrame:
-    """Suggest an industry from title and description with a Naive Bayes model.
+    """Suggest an industry for jobs filed under a suspect id, learned from titles.
 
     Labelled jobs have exactly one industry link to an existing label other
-    than the suspect id; those whose key ends in 0 or 5 are held out for
-    measuring accuracy, the rest train the model.  Suspects are the jobs
-    linked to the suspect id.
+    than the suspect id; those whose key ends in 0 or 5 are held out to
+    measure accuracy, the rest train the model.  Suspects are the jobs
+    linked to the suspect id.  The model is Complement Naive Bayes over
+    binary title words and word pairs: it copes with the skewed class sizes,
+    and titles carry the signal (description words did not help on held-out
+    jobs).  score is the suggested class's probability.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import NaiveBayes
-    from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer, StringIndexer
+    from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, SQLTransformer, StringIndexer
+    from pyspark.ml.functions import vector_to_array
+
+    from postingflow.operators.repair import jobs_by_industry
 
-    jobs = current_jobs(stored_job).select("job_key", "job_id", "title", "description")
+    jobs = current_jobs(stored_job).select("job_key", "job_id", "title")
     links = job_links(job_link, dimension_label, "industry").select("job_id", "label_id")
     per_job = links.groupBy("job_id").agg(F.count(F.lit(1)).alias("n"), F.first("label_id").alias("actual_id"))
     labelled = (
@@ -415,35 +421,33 @@ def industry_suggestion(
         .where(F.col("actual_id") != F.lit(suspect_id))
         .withColumn("holdout", F.col("job_key").rlike("[05]$"))
     )
-    from postingflow.operators.repair import jobs_by_industry
-
     suspect_ids = jobs_by_industry(stored_job, job_link, dimension_label, suspect_id).select("job_id").distinct()
     suspects = (
         stored_job.join(suspect_ids, "job_id", "left_semi")
         .groupBy("job_id")
-        .agg(F.max_by(F.struct("title", "description"), F.struct("last_updated", "url")).alias("r"))
-        .select("job_id", "r.title", "r.description")
+        .agg(F.max_by("title", F.struct("last_updated", "url")).alias("title"))
     )
-    text = F.concat_ws(" ", F.coalesce("title", F.lit("")), F.coalesce("title", F.lit("")), F.coalesce("description", F.lit("")))
+    text = F.coalesce(F.col("title"), F.lit(""))
     pipeline = Pipeline(
         stages=[
-            StringIndexer(inputCol="label_str", outputCol="label"),
-            RegexTokenizer(inputCol="text", outputCol="words", pattern=r"\W+", minTokenLength=2),
-            HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 18),
-            IDF(inputCol="tf", outputCol="features"),
-            NaiveBayes(featuresCol="features", labelCol="label", smoothing=0.5, modelType="multinomial"),
+            StringIndexer(inputCol="label_str", outputCol="label", handleInvalid="keep"),
+            RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\w]+"),
+            NGram(n=2, inputCol="words", outputCol="pairs"),
+            SQLTransformer(statement="SELECT *, concat(words, pairs) AS tokens FROM __THIS__"),
+            HashingTF(inputCol="tokens", outputCol="features", numFeatures=1 << 16, binary=True),
+            NaiveBayes(featuresCol="features", labelCol="label", smoothing=1.0, modelType="complement"),
         ]
     )
-    train = labelled.where(~F.col("holdout")).select(text.alias("text"), F.col("actual_id").cast("string").alias("label_str"))
+    train = labelled.where(~F.col("holdout")).select(
+        text.alias("text"), F.col("actual_id").cast("string").alias("label_str")
+    )
     model = pipeline.fit(train)
     classes = model.stages[0].labelsArray[0]
     lookup = F.array(*[F.lit(int(c)) for c in classes])
-    score_rows = labelled.where("holdout").select("job_id", F.lit(True).alias("holdout"), "actual_id", "title", "description").unionByName(
-        suspects.select("job_id", F.lit(False).alias("holdout"), F.lit(None).cast("long").alias("actual_id"), "title", "description")
+    rows = labelled.where("holdout").select("job_id", F.lit(True).alias("holdout"), "actual_id", "title").unionByName(
+        suspects.select("job_id", F.lit(False).alias("holdout"), F.lit(None).cast("long").alias("actual_id"), "title")
     )
-    from pyspark.ml.functions import vector_to_array
-
-    scored = model.transform(score_rows.withColumn("text", text).withColumn("label_str", F.lit(classes[0])))
+    scored = model.transform(rows.withColumn("text", text).withColumn("label_str", F.lit(classes[0])))
     return scored.select(
         "job_id",
         "holdout",
