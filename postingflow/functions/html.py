@@ -59,10 +59,20 @@ class Element:
         self.order = order
 
 
+class Document(Element):
+    """The root of a page; ``index`` lists its elements by tag in document order."""
+
+    __slots__ = ("index",)
+
+    def __init__(self):
+        super().__init__("#document", {}, None, 0)
+        self.index: dict[str, list[Element]] = {}
+
+
 class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.root = Element("#document", {}, None, 0)
+        self.root = Document()
         self.stack = [self.root]
         self.count = 0
 
@@ -70,6 +80,8 @@ class _TreeBuilder(HTMLParser):
         self.count += 1
         node = Element(tag, {k: (v if v is not None else "") for k, v in attrs}, self.stack[-1], self.count)
         self.stack[-1].children.append(node)
+        self.root.index.setdefault(tag, []).append(node)
+        self.root.index.setdefault("*", []).append(node)
         return node
 
     def _close_to(self, index):
@@ -162,17 +174,63 @@ def _matches(node: Element, step: Step) -> bool:
     return all(node.attrs.get(k) == v for k, v in step.attrs)
 
 
+def _document(node: Element) -> Element:
+    while node.parent is not None:
+        node = node.parent
+    return node
+
+
+def _position(node: Element, step: Step) -> int:
+    k = 0
+    for c in node.parent.children:
+        if isinstance(c, Element) and _matches(c, step):
+            k += 1
+            if c is node:
+                return k
+    return k
+
+
+def _descendants_step(nodes: list[Element], step: Step, index: dict) -> list[Element]:
+    """Elements matching ``step`` below any context node, in document order.
+
+    Candidates come from the page's tag index; each is kept when one of its
+    ancestors is a context node, so no subtree is walked.
+    """
+    ctx = {id(n) for n in nodes}
+    out = []
+    for c in index.get(step.tag, ()):
+        if not _matches(c, step):
+            continue
+        p = c.parent
+        while p is not None and id(p) not in ctx:
+            p = p.parent
+        if p is None:
+            continue
+        if step.pos is not None and _position(c, step) != step.pos:
+            continue
+        out.append(c)
+    return out
+
+
 def select_nodes(context: list[Element], steps) -> list[Element]:
     nodes = context
     for step in steps:
-        parents = nodes
+        if not nodes:
+            return []
         if step.axis == "desc":
+            doc = _document(nodes[0])
+            index = getattr(doc, "index", None)
+            if index is not None:
+                nodes = _descendants_step(nodes, step, index)
+                continue
             seen, parents = set(), []
             for n in nodes:
                 for d in _self_and_descendants(n):
                     if id(d) not in seen:
                         seen.add(id(d))
                         parents.append(d)
+        else:
+            parents = nodes
         out, seen = [], set()
         for p in parents:
             k = 0

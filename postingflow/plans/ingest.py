@@ -159,14 +159,21 @@ OUTPUT_TABLES = (
 LINK_TABLE = {d: f"assoc_job_{d}" for d in schemas.DIMENSION_NAMES}
 
 
-def output_frames(result: Ingest) -> dict[str, DataFrame]:
+def output_frames(result: Ingest, materialize: bool = False) -> dict[str, DataFrame]:
+    """The twelve output tables of a batch, parents before links.
+
+    With ``materialize`` the upserted dimension and link tables are
+    checkpointed once, so the ten per-dimension tables are cheap filters of
+    staged rows instead of ten runs of the upsert.
+    """
+    dims, links = result.dimension_label, result.job_link
+    if materialize:
+        dims, links = dims.checkpoint(), links.checkpoint()
     out = {"job": result.job}
     for dim, id_col, _ in schemas.DIMENSIONS:
-        out[dim] = result.dimension_label.where(F.col("dimension") == dim).select(
-            F.col("label_id").alias(id_col), "label"
-        )
+        out[dim] = dims.where(F.col("dimension") == dim).select(F.col("label_id").alias(id_col), "label")
     for dim, id_col, _ in schemas.DIMENSIONS:
-        out[LINK_TABLE[dim]] = M.link_table(result.job_link, dim)
+        out[LINK_TABLE[dim]] = M.link_table(links, dim)
     out["rejects"] = result.rejects
     return out
 
@@ -207,7 +214,7 @@ def write_ingest(spark: SparkSession, result: Ingest, out_dir: str, batch_id) ->
     batch_dir = f"{out_dir}/batch={batch_id}"
     if committed(spark, batch_dir):
         return False
-    return write_batch(spark, output_frames(result), batch_dir, batch_id)
+    return write_batch(spark, output_frames(result, materialize=True), batch_dir, batch_id)
 
 
 def read_committed(spark: SparkSession, out_dir: str, name: str, schema=None) -> DataFrame:
