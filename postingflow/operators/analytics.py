@@ -56,19 +56,15 @@ def recapture_counts(detail_pages: DataFrame) -> DataFrame:
 def posting_changes(fields: DataFrame) -> DataFrame:
     """Captures whose title, closing date or vacancies differ from the previous one.
 
-    ``fields`` holds detail_fields of distinct (url, fetched_at, html)
-    captures plus the html itself for ordering ties; only these small
-    projections are windowed.
+    ``fields`` holds detail_fields of distinct captures with ``tie``, the rank
+    of a capture's html among captures of the same URL and time.  Captures
+    are ordered by (fetched_at, tie) per URL with a skew-safe previous-row
+    pass, so a URL captured again and again is spread over many tasks.
     """
-    w = Window.partitionBy("url").orderBy("fetched_at", "html")
-    tracked = ("title", "closing_date", "vacancies")
-    prev = fields.select(
-        "url",
-        "fetched_at",
-        *tracked,
-        F.lag("fetched_at").over(w).alias("prev_fetched_at"),
-        *[F.lag(c).over(w).alias(f"prev_{c}") for c in tracked],
-    )
+    from postingflow.operators.ordering import previous_in_order
+
+    tracked = ["title", "closing_date", "vacancies"]
+    prev = previous_in_order(fields, ["url"], ["fetched_at", "tie"], tracked)
     changed = F.array_compact(
         F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"prev_{c}")), F.lit(c)) for c in tracked])
     )
@@ -79,6 +75,20 @@ def posting_changes(fields: DataFrame) -> DataFrame:
     )
 
 
+def distinct_captures_ranked(detail_pages: DataFrame) -> DataFrame:
+    """Distinct (url, fetched_at, html) captures with html, and each one's tie rank.
+
+    Captures sharing a URL and a time are few, so grouping on both keys is
+    never hot; the sorted set gives the binary order of their html.
+    """
+    groups = (
+        detail_pages.where(F.col("html").isNotNull())
+        .groupBy("url", "fetched_at")
+        .agg(F.array_sort(F.collect_set("html")).alias("pages"))
+    )
+    return groups.select("url", "fetched_at", F.posexplode("pages").alias("tie", "html"))
+
+
 def orphan_detail_pages(detail_pages: DataFrame, card_urls: DataFrame) -> DataFrame:
     return (
         detail_pages.groupBy("url")

@@ -370,18 +370,13 @@ def label_merge_closure(spark: SparkSession, root: str) -> DataFrame:
 # --- reports ------------------------------------------------------------------------
 
 
-def _fields_with_html(spark, root, with_text=False):
-    dp = T.load(spark, root, "detail_pages").where(F.col("html").isNotNull()).dropDuplicates(["url", "fetched_at", "html"])
-    return E.detail_fields(dp.select("url", "fetched_at", "html", F.col("html").alias("page_html")), with_text=with_text)
-
-
 def recapture_counts(spark: SparkSession, root: str) -> DataFrame:
     return A.recapture_counts(T.load(spark, root, "detail_pages"))
 
 
 def posting_changes(spark: SparkSession, root: str) -> DataFrame:
-    fields = _fields_with_html(spark, root).withColumnRenamed("page_html", "html")
-    return A.posting_changes(fields)
+    captures = A.distinct_captures_ranked(T.load(spark, root, "detail_pages"))
+    return A.posting_changes(E.detail_fields(captures, with_text=False))
 
 
 def date_format_profile(spark: SparkSession, root: str) -> DataFrame:

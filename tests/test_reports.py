@@ -150,3 +150,41 @@ def test_ingest_replay_on_own_output_changes_nothing(spark):
     again["stored_job"] = first
     second = I.plan_ingest(again, as_of).job
     assert normalized(spark_rows(second)) == normalized(spark_rows(first))
+
+
+def test_previous_in_order_with_a_hot_key(spark):
+    from postingflow.operators.ordering import previous_in_order
+
+    # One key holds most rows; the others are small, one has a single row.
+    rows = [("hot", i, f"v{i % 7}") for i in range(400)] + [("a", 5, "x"), ("a", 1, "y"), ("b", 3, "z")]
+    df = spark.createDataFrame(rows, "k string, t int, v string")
+    got = {(r["k"], r["t"]): (r["prev_t"], r["prev_v"]) for r in previous_in_order(df, ["k"], ["t"], ["v"], slices=6).collect()}
+    want = {}
+    for k in {"hot", "a", "b"}:
+        seq = sorted((t, v) for kk, t, v in rows if kk == k)
+        for i, (t, v) in enumerate(seq):
+            want[(k, t)] = seq[i - 1] if i else (None, None)
+    assert got == want
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_posting_changes_against_brute_force(spark, sf):
+    from postingflow.operators import extract as E
+
+    root = os.path.join(data_dir(), sf)
+    dp = T.load(spark, root, "detail_pages").where("html is not null").select("url", "fetched_at", "html").distinct()
+    fields = E.detail_fields(dp.withColumn("h", F.col("html")), with_text=False).select(
+        "url", "fetched_at", "h", "title", "closing_date", "vacancies"
+    )
+    by_url = {}
+    for r in fields.collect():
+        by_url.setdefault(r["url"], []).append(r)
+    want = set()
+    for url, caps in by_url.items():
+        caps.sort(key=lambda r: (r["fetched_at"], r["h"].encode("utf-8")))
+        for prev, cur in zip(caps, caps[1:]):
+            changed = tuple(c for c in ("title", "closing_date", "vacancies") if prev[c] != cur[c])
+            if changed:
+                want.add((url, cur["fetched_at"], prev["fetched_at"], changed))
+    got = {(r["url"], r["fetched_at"], r["prev_fetched_at"], tuple(r["changed"])) for r in Q.posting_changes(spark, root).collect()}
+    assert got == want
