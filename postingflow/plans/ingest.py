@@ -42,6 +42,35 @@ class Ingest:
     extra: dict = field(default_factory=dict)
 
 
+@dataclass
+class Parsed:
+    """Captures already parsed, for callers that parse as pages arrive.
+
+    cards: listing_cards of every distinct listing capture with html.
+    listing_rejects: rejects of listing captures without html.
+    totals: reported total per run (total_pages columns).
+    fields: detail_fields (with text) of every distinct detail capture with
+    html, plus ``tie_html``, the page itself, which orders captures of one URL
+    taken at the same time.
+    """
+
+    cards: DataFrame
+    listing_rejects: DataFrame
+    totals: DataFrame
+    fields: DataFrame
+
+
+def latest_parsed_details(fields: DataFrame, urls: DataFrame) -> DataFrame:
+    """Fields of the latest capture per wanted URL, from parsed captures."""
+    cols = [c for c in fields.columns if c not in ("url", "tie_html")]
+    return (
+        fields.join(urls.select("url").distinct(), "url", "left_semi")
+        .groupBy("url")
+        .agg(F.max_by(F.struct(*cols), F.struct("fetched_at", "tie_html")).alias("d"))
+        .select("url", "d.*")
+    )
+
+
 def card_rejects(cards: DataFrame) -> DataFrame:
     return cards.where(F.col("reason").isNotNull()).select(
         F.col("raw_url").alias("url"),
@@ -67,6 +96,7 @@ def plan_ingest(
     card_filters=(),
     posting_stages=(),
     stage_parsed: bool = False,
+    parsed: Parsed | None = None,
 ) -> Ingest:
     """All stages of one ingest batch over the given tables, lazily.
 
@@ -78,16 +108,22 @@ def plan_ingest(
     ``card_filters`` are DataFrame-to-DataFrame functions applied to cards
     before any detail page is joined or parsed; ``posting_stages`` are applied
     in order to the joined postings before the gate.
+
+    With ``parsed`` the pages were parsed already (as they arrived) and the
+    capture tables are not read; everything else is the same plan.
     """
-    listing = tables["listing_pages"]
     stored_job = tables["stored_job"]
 
-    good_pages, listing_rejects = T.listing_page_scan(listing)
-    totals = E.total_pages(listing)
+    if parsed is None:
+        listing = tables["listing_pages"]
+        good_pages, listing_rejects = T.listing_page_scan(listing)
+        totals = E.total_pages(listing)
+        cards = E.listing_cards(good_pages, base_url)
+        if stage_parsed:
+            cards = cards.checkpoint()
+    else:
+        listing_rejects, totals, cards = parsed.listing_rejects, parsed.totals, parsed.cards
     windows = FR.run_windows(tables["crawl_runs"], totals)
-    cards = E.listing_cards(good_pages, base_url)
-    if stage_parsed:
-        cards = cards.checkpoint()
     in_window = (
         cards.join(windows.select("run_id", "window_start", "window_end"), "run_id")
         .where(FR.in_window())
@@ -102,16 +138,21 @@ def plan_ingest(
     for f in card_filters:
         ok = ok.transform(f)
 
-    details = FR.latest_details(tables["detail_pages"], ok.select("url"))
-    fields = E.detail_fields(details.select("url", "fetched_at", "html"))
-    if stage_parsed:
-        fields = fields.checkpoint()
+    if parsed is None:
+        details = FR.latest_details(tables["detail_pages"], ok.select("url"))
+        fields = E.detail_fields(details.select("url", "fetched_at", "html"))
+        if stage_parsed:
+            fields = fields.checkpoint()
+        captured = tables["detail_pages"]
+    else:
+        fields = latest_parsed_details(parsed.fields, ok.select("url"))
+        captured = parsed.fields.select("url", F.col("tie_html").alias("html"))
     joined = FR.card_detail_join(ok.drop("reason", "field", "raw_url"), fields)
     for stage in posting_stages:
         joined = joined.transform(stage)
     postings = Q.storable_gate(joined)
     storable = postings.where("storable")
-    pending = FR.pending_cards(ok, tables["detail_pages"])
+    pending = FR.pending_cards(ok, captured)
 
     new_rows = Q.job_projection(storable, as_of)
     job = M.job_upsert(stored_job, new_rows)

@@ -41,6 +41,19 @@ def append_batch(spark: SparkSession, rows: DataFrame, table_dir: str, batch_id)
     return True
 
 
+def land(batch_df: DataFrame, landing_dir: str, batch_id) -> DataFrame:
+    """Write a streaming micro-batch once and return the written rows.
+
+    A micro-batch whose plan holds streaming state must run exactly once
+    per attempt, also when it is replayed after a stop: writing it with
+    overwrite into its own folder does that, and every later step reads the
+    landed rows instead of running the stream's plan again.
+    """
+    path = f"{landing_dir}/batch_id={batch_id}"
+    batch_df.write.mode("overwrite").parquet(path)
+    return batch_df.sparkSession.read.schema(batch_df.schema).parquet(path)
+
+
 def read_table(spark: SparkSession, table_dir: str, schema: StructType) -> DataFrame:
     """All committed batches of a table under its declared schema."""
     ids = committed_batches(spark, table_dir)
