@@ -164,7 +164,7 @@ def stored_tables_audit(stored_job: DataFrame, dimension_label: DataFrame, job_l
         F.lit("foreign_key").alias("check"),
         F.lit("job_link").alias("table_name"),
         F.concat_ws("|", "job_id", "dimension", F.col("label_id").cast("string")).alias("row_key"),
-        F.concat(F.lit("missing_"), F.col("missing")).alias("rule"),
+        F.col("missing").alias("rule"),
         "n",
     )
     pk = primary_key_check(stored_job, dimension_label, job_link).select(
