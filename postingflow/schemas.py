@@ -149,5 +149,23 @@ PROGRESS = _schema(
 )
 
 
+def dimension_table(id_column: str) -> StructType:
+    return _schema((id_column, LongType()), ("label", StringType()))
+
+
+def link_table(id_column: str) -> StructType:
+    return _schema(("job_id", StringType()), (id_column, LongType()))
+
+
+# The store the ingest writes: the job table, five dimensions, their five
+# link tables, and rejects.
+STORE_TABLES = {
+    "job": JOB,
+    **{d: dimension_table(c) for d, c, _ in DIMENSIONS},
+    **{f"assoc_job_{d}": link_table(c) for d, c, _ in DIMENSIONS},
+    "rejects": REJECTS,
+}
+
+
 def ddl(schema: StructType) -> str:
     return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)

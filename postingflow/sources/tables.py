@@ -92,3 +92,20 @@ def detail_page_scan(detail_pages: DataFrame) -> DataFrame:
 def table_scan(spark: SparkSession, root: str) -> DataFrame:
     """The stored job table, every row as stored, in declared column order."""
     return load(spark, root, "stored_job").select(*schemas.JOB_COLUMNS)
+
+
+def create_tables(spark: SparkSession, location: str, database: str = "postingflow") -> list[str]:
+    """Create the store's tables in the catalog when they do not exist yet.
+
+    Each table is Parquet under ``<location>/<name>`` with its declared
+    schema; existing tables are left as they are.  Returns the table names.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    names = []
+    for name, schema in schemas.STORE_TABLES.items():
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {database}.{name} ({schemas.ddl(schema)}) "
+            f"USING parquet LOCATION '{location}/{name}'"
+        )
+        names.append(f"{database}.{name}")
+    return names

@@ -167,3 +167,16 @@ def test_column_helpers(spark):
         C.job_key(F.lit(" job-1\n")).alias("k"),
     ).first()
     assert (r["s"], r["t"], r["u"], r["k"]) == ("a b c", "x", "a   b", "JOB-1")
+
+
+def test_create_tables_is_idempotent(spark):
+    import tempfile
+
+    from postingflow.sources import tables as T
+
+    loc = tempfile.mkdtemp(prefix="pf-create-")
+    names = T.create_tables(spark, loc, "pf_store_test")
+    assert T.create_tables(spark, loc, "pf_store_test") == names
+    assert len(names) == 12
+    assert spark.table("pf_store_test.job").schema == schemas.JOB
+    assert spark.table("pf_store_test.assoc_job_industry").columns == ["job_id", "industry_id"]
