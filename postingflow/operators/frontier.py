@@ -92,17 +92,24 @@ def dedup_cards(cards: DataFrame) -> DataFrame:
     return cards.join(winners, CARD_KEY, "left_semi")
 
 
-def stored_keys(stored_job: DataFrame) -> DataFrame:
-    return stored_job.select(C.job_key("job_id").alias("job_key")).distinct()
+def stored_keys(stored_job: DataFrame, among: DataFrame | None = None) -> DataFrame:
+    """Distinct job keys of the stored table, optionally only those in ``among``.
+
+    With ``among`` (a batch's keys, usually far fewer than the stored jobs)
+    the stored table is first narrowed by a semi join, which adaptive
+    execution turns into a broadcast of the batch's keys, so the stored table
+    is scanned but not shuffled.
+    """
+    keys = stored_job.select(C.job_key("job_id").alias("job_key"))
+    if among is not None:
+        keys = keys.join(among.select("job_key").distinct(), "job_key", "left_semi")
+    return keys.distinct()
 
 
 def skip_known_jobs(cards: DataFrame, stored_job: DataFrame) -> DataFrame:
     """Drop cards whose listing id (stripped, upper-cased) is already stored."""
-    return (
-        cards.withColumn("job_key", C.job_key("listing_job_id"))
-        .join(stored_keys(stored_job), "job_key", "left_anti")
-        .drop("job_key")
-    )
+    keyed = cards.withColumn("job_key", C.job_key("listing_job_id"))
+    return keyed.join(stored_keys(stored_job, keyed), "job_key", "left_anti").drop("job_key")
 
 
 def latest_details(detail_pages: DataFrame, urls: DataFrame | None = None) -> DataFrame:

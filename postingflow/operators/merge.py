@@ -45,8 +45,11 @@ def job_upsert(stored_job: DataFrame, new_rows: DataFrame) -> DataFrame:
     )
     stored = stored_job.withColumn("job_key", C.job_key("job_id"))
     kept = stored.join(last.select("job_key"), "job_key", "left_anti")
-    spelling = stored.groupBy("job_key").agg(
-        F.min_by("job_id", F.struct("last_updated", "job_id")).alias("stored_id")
+    spelling = (
+        stored.select("job_key", "job_id", "last_updated")
+        .join(last.select("job_key"), "job_key", "left_semi")
+        .groupBy("job_key")
+        .agg(F.min_by("job_id", F.struct("last_updated", "job_id")).alias("stored_id"))
     )
     updated = last.join(spelling, "job_key", "left").withColumn(
         "job_id", F.coalesce("stored_id", "job_id")
@@ -68,7 +71,7 @@ def new_job_postings(postings: DataFrame, stored_job: DataFrame) -> DataFrame:
         .agg(F.min_by(F.struct(*[c for c in postings.columns]), seq()).alias("p"))
         .select("job_key", "p.*")
     )
-    return firsts.join(stored_keys(stored_job), "job_key", "left_anti")
+    return firsts.join(stored_keys(stored_job, firsts), "job_key", "left_anti")
 
 
 # --- labels -----------------------------------------------------------------
