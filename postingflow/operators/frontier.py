@@ -87,9 +87,19 @@ def url_dedup(cards: DataFrame) -> DataFrame:
 
 
 def dedup_cards(cards: DataFrame) -> DataFrame:
-    """The url_dedup winners with all their card columns."""
-    winners = url_dedup(cards).select("run_id", "page_no", "fetched_at", "position")
-    return cards.join(winners, CARD_KEY, "left_semi")
+    """The url_dedup winners with all their card columns.
+
+    The whole card rides in the ``min_by`` value, so the cards are read once
+    (no join of the winners back to the cards).
+    """
+    order = F.struct("fetched_at", "page_no", "position", "url")
+    cols = cards.columns
+    return (
+        cards.withColumn("_canonical", C.canonical_url("url"))
+        .groupBy("run_id", "_canonical")
+        .agg(F.min_by(F.struct(*cols), order).alias("c"))
+        .select("c.*")
+    )
 
 
 def stored_keys(stored_job: DataFrame, among: DataFrame | None = None) -> DataFrame:

@@ -95,15 +95,18 @@ def plan_ingest(
     skip_known: bool = True,
     card_filters=(),
     posting_stages=(),
-    stage_parsed: bool = False,
+    stage_parsed: bool = True,
     parsed: Parsed | None = None,
 ) -> Ingest:
     """All stages of one ingest batch over the given tables, lazily.
 
-    With ``stage_parsed`` the parsed cards and detail fields are checkpointed
-    into the shared checkpoint folder (``spark.checkpoint.dir``), so the HTML
-    is parsed once for all the tables a batch writes and lost executors
-    recompute from the staged rows, not from the pages.
+    With ``stage_parsed`` (the default) the parsed cards and detail fields
+    are checkpointed into the shared checkpoint folder
+    (``spark.checkpoint.dir``): the cards feed the window, the URL dedup,
+    the known-id check and the choice of detail pages, and the fields feed
+    the job, label and link tables, so without staging each of those uses
+    would parse the pages again.  Lost executors then recompute from the
+    staged rows, not from the pages.
 
     ``card_filters`` are DataFrame-to-DataFrame functions applied to cards
     before any detail page is joined or parsed; ``posting_stages`` are applied
@@ -124,6 +127,8 @@ def plan_ingest(
     else:
         listing_rejects, totals, cards = parsed.listing_rejects, parsed.totals, parsed.cards
     windows = FR.run_windows(tables["crawl_runs"], totals)
+    if stage_parsed:
+        windows = windows.checkpoint()
     in_window = (
         cards.join(windows.select("run_id", "window_start", "window_end"), "run_id")
         .where(FR.in_window())
@@ -151,6 +156,8 @@ def plan_ingest(
     for stage in posting_stages:
         joined = joined.transform(stage)
     postings = Q.storable_gate(joined)
+    if stage_parsed:
+        postings = postings.checkpoint()
     storable = postings.where("storable")
     pending = FR.pending_cards(ok, captured)
 

@@ -43,13 +43,15 @@ def default_as_of(tables: dict) -> str:
 
 def _ingest(spark, root, skip_known=True, **kw) -> I.Ingest:
     tables = T.load_all(spark, root, INGEST_TABLES)
-    return I.plan_ingest(tables, default_as_of(tables), skip_known=skip_known, stage_parsed=True, **kw)
+    return I.plan_ingest(tables, default_as_of(tables), skip_known=skip_known, **kw)
 
 
-def _good_cards(spark, root) -> DataFrame:
+def _good_cards(spark, root, stage: bool = False) -> DataFrame:
+    """Readable cards of every distinct capture; staged when a job uses them twice."""
     listing = T.load(spark, root, "listing_pages")
     good, _ = T.listing_page_scan(listing)
-    return E.listing_cards(good).where(F.col("reason").isNull())
+    cards = E.listing_cards(good).where(F.col("reason").isNull())
+    return cards.checkpoint() if stage else cards
 
 
 def _current_fields(spark, root, with_text=True) -> DataFrame:
@@ -133,7 +135,7 @@ def skip_known_jobs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def card_detail_join(spark: SparkSession, root: str) -> DataFrame:
-    cards = _good_cards(spark, root)
+    cards = _good_cards(spark, root, stage=True)
     dp = T.load(spark, root, "detail_pages")
     details = FR.latest_details(dp, cards.select("url"))
     fields = E.detail_fields(details.select("url", "fetched_at", "html"), with_text=False)
@@ -157,7 +159,7 @@ def missing_pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def listing_detail_id_mismatch(spark: SparkSession, root: str) -> DataFrame:
-    cards = _good_cards(spark, root)
+    cards = _good_cards(spark, root, stage=True)
     dp = T.load(spark, root, "detail_pages")
     fields = E.detail_fields(FR.latest_details(dp, cards.select("url")).select("url", "fetched_at", "html"), with_text=False)
     joined = FR.card_detail_join(cards.drop("reason", "field", "raw_url"), fields)
@@ -188,7 +190,7 @@ def storable_gate(spark: SparkSession, root: str) -> DataFrame:
 def job_projection(spark: SparkSession, root: str) -> DataFrame:
     tables = T.load_all(spark, root, ("listing_pages", "detail_pages"))
     as_of = default_as_of(tables)
-    cards = _good_cards(spark, root)
+    cards = _good_cards(spark, root, stage=True)
     details = FR.latest_details(tables["detail_pages"], cards.select("url"))
     fields = E.detail_fields(details.select("url", "fetched_at", "html"))
     joined = Q.storable_gate(FR.card_detail_join(cards.drop("reason", "field", "raw_url"), fields))
