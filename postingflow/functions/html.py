@@ -19,6 +19,7 @@ distribution, joins and aggregation happen in Spark.
 
 from __future__ import annotations
 
+import bisect
 import re
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -49,7 +50,11 @@ NODE = "node()"
 
 
 class Element:
-    __slots__ = ("tag", "attrs", "children", "parent", "order")
+    """One element.  ``order`` numbers elements in document order; ``end`` is
+    the largest number among its descendants, so an element's subtree is
+    exactly the elements numbered ``order + 1`` to ``end``."""
+
+    __slots__ = ("tag", "attrs", "children", "parent", "order", "end")
 
     def __init__(self, tag, attrs, parent, order):
         self.tag = tag
@@ -57,6 +62,7 @@ class Element:
         self.children = []
         self.parent = parent
         self.order = order
+        self.end = order
 
 
 class Document(Element):
@@ -85,6 +91,8 @@ class _TreeBuilder(HTMLParser):
         return node
 
     def _close_to(self, index):
+        for node in self.stack[index:]:
+            node.end = self.count
         del self.stack[index:]
 
     def _find_open(self, names, boundary=frozenset()):
@@ -137,6 +145,7 @@ def parse(html: str | None) -> Element | None:
     builder = _TreeBuilder()
     builder.feed(html)
     builder.close()
+    builder._close_to(0)
     return builder.root
 
 
@@ -190,25 +199,33 @@ def _position(node: Element, step: Step) -> int:
     return k
 
 
+def _order(e: Element) -> int:
+    return e.order
+
+
 def _descendants_step(nodes: list[Element], step: Step, index: dict) -> list[Element]:
     """Elements matching ``step`` below any context node, in document order.
 
-    Candidates come from the page's tag index; each is kept when one of its
-    ancestors is a context node, so no subtree is walked.
+    Candidates come from the page's tag index, which lists elements in
+    document order: the subtree of each context node is one slice of it,
+    found by bisection, so no subtree is walked and many context nodes (the
+    cards of a listing page) cost a lookup each, not a pass over the page.
     """
-    ctx = {id(n) for n in nodes}
+    cands = index.get(step.tag, ())
     out = []
-    for c in index.get(step.tag, ()):
-        if not _matches(c, step):
-            continue
-        p = c.parent
-        while p is not None and id(p) not in ctx:
-            p = p.parent
-        if p is None:
-            continue
-        if step.pos is not None and _position(c, step) != step.pos:
-            continue
-        out.append(c)
+    last_end = -1
+    for n in sorted(nodes, key=_order):
+        if n.end <= last_end:
+            continue  # nested in the previous context node: already covered
+        lo = bisect.bisect_right(cands, max(n.order, last_end), key=_order)
+        hi = bisect.bisect_right(cands, n.end, key=_order)
+        last_end = n.end
+        for c in cands[lo:hi]:
+            if not _matches(c, step):
+                continue
+            if step.pos is not None and _position(c, step) != step.pos:
+                continue
+            out.append(c)
     return out
 
 

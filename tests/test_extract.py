@@ -95,3 +95,29 @@ def test_custom_extraction_null_page(spark):
     sel = {"nav_links": (H.desc("nav"), H.desc("a"), "@href")}
     got = {r["page_id"]: r["nav_links"] for r in E.custom_extraction(df, sel).collect()}
     assert got == {1: [], 2: ["x"]}
+
+
+def _walk(node):
+    for c in node.children:
+        if isinstance(c, H.Element):
+            yield c
+            yield from _walk(c)
+
+
+def test_descendant_steps_from_many_and_nested_contexts():
+    # Unclosed cells and paragraphs, nested sections and a section that is
+    # still open at the end of the page.
+    page = (
+        "<div id=a><section><p>1<span>x</span><section><span>y</span></section></section>"
+        "<table><tr><td><span>z<td><span>w</table></div>"
+        "<section><p><span>v</p><p>q<span>u"
+    )
+    root = H.parse(page)
+    sections = [n for n in _walk(root) if n.tag == "section"]
+    cells = [n for n in _walk(root) if n.tag == "td"]
+    for ctx in (sections, cells, sections + cells, [root], sections[1:], sections[:1]):
+        want = sorted({id(d): d for c in ctx for d in _walk(c) if d.tag == "span"}.values(), key=lambda e: e.order)
+        got = H.select_nodes(ctx, (H.desc("span"),))
+        assert [g.order for g in got] == [w.order for w in want]
+    texts = H.select(root, (H.desc("section"), H.desc("span"), H.TEXT))
+    assert texts == ["x", "y", "v", "u"]
