@@ -101,6 +101,32 @@ def salary_text(c) -> Column:
     )
 
 
+# A stored salary: one amount or "<amount>to<amount>", each amount with an
+# optional dollar sign, thousands commas and cents ("$4000to$6000").
+_AMOUNT = r"\$?\s*([0-9]{1,3}(?:,[0-9]{3})+|[0-9]+)(\.[0-9]+)?"
+_SALARY = rf"^(?i)\s*{_AMOUNT}(?:\s*to\s*{_AMOUNT})?\s*$"
+
+
+def salary_bounds(c) -> Column:
+    """Lower and upper bound of a salary text as doubles; nulls if it is not one.
+
+    A single amount is both bounds; bounds given in reverse order are swapped.
+    """
+    c = col_of(c)
+
+    def amount(i):
+        whole = F.regexp_replace(F.regexp_extract(c, _SALARY, i), ",", "")
+        return F.concat(whole, F.regexp_extract(c, _SALARY, i + 1)).try_cast("double")
+
+    a = amount(1)
+    b = F.when(F.regexp_extract(c, _SALARY, 3) != "", amount(3)).otherwise(a)
+    ok = c.rlike(_SALARY)
+    return F.struct(
+        F.when(ok, F.least(a, b)).alias("lower"),
+        F.when(ok, F.greatest(a, b)).alias("upper"),
+    )
+
+
 def space_join(c) -> Column:
     """Unicode code points of a string joined by single spaces ('abc' -> 'a b c')."""
     return F.array_join(F.regexp_extract_all(col_of(c), F.lit(r"(?s)(.)"), 1), " ")

@@ -193,6 +193,44 @@ def vacancy_totals_by_level(stored_job: DataFrame, job_link: DataFrame, dimensio
     )
 
 
+def salary_bands(
+    stored_job: DataFrame, job_link: DataFrame, dimension_label: DataFrame, accuracy: int = 10_000
+) -> DataFrame:
+    """Salary ranges per industry and job level, from the stored salary text.
+
+    Each current job's salary text is read as numeric lower and upper
+    bounds; a job counts once under every (industry, level) pair it is
+    linked to, with null labels for a missing link.  Every aggregate combines
+    map-side (the median midpoint is a mergeable quantile sketch), so a hot
+    industry is reduced inside each task before the shuffle.
+    """
+    bounds = C.salary_bounds("salary")
+    jobs = current_jobs(stored_job).select(
+        "job_id", bounds.getField("lower").alias("lower"), bounds.getField("upper").alias("upper")
+    )
+    industry = job_links(job_link, dimension_label, "industry").select(
+        "job_id", F.col("label_id").alias("industry_id"), F.col("label").alias("industry")
+    )
+    level = job_links(job_link, dimension_label, "job_level").select(
+        "job_id", F.col("label_id").alias("job_level_id"), F.col("label").alias("job_level")
+    )
+    mid = (F.col("lower") + F.col("upper")) / 2
+    return (
+        jobs.join(industry, "job_id", "left")
+        .join(level, "job_id", "left")
+        .groupBy("industry_id", "industry", "job_level_id", "job_level")
+        .agg(
+            F.count(F.lit(1)).alias("jobs"),
+            F.count("lower").alias("with_salary"),
+            F.min("lower").alias("min_lower"),
+            F.avg("lower").alias("avg_lower"),
+            F.avg("upper").alias("avg_upper"),
+            F.max("upper").alias("max_upper"),
+            F.percentile_approx(mid, 0.5, accuracy).alias("median_mid"),
+        )
+    )
+
+
 def job_key_collisions(stored_job: DataFrame) -> DataFrame:
     return (
         stored_job.groupBy(C.job_key("job_id").alias("job_key"))

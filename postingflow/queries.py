@@ -411,6 +411,12 @@ def vacancy_totals_by_level(spark: SparkSession, root: str) -> DataFrame:
     return A.vacancy_totals_by_level(job, links, dims)
 
 
+def salary_bands(spark: SparkSession, root: str) -> DataFrame:
+    """Salary ranges (lowest, mean bounds, highest, median midpoint) per industry and level."""
+    job, links, dims = _t(spark, root, "stored_job", "job_link", "dimension_label")
+    return A.salary_bands(job, links, dims)
+
+
 def job_key_collisions(spark: SparkSession, root: str) -> DataFrame:
     return A.job_key_collisions(T.load(spark, root, "stored_job"))
 

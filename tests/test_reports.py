@@ -188,3 +188,72 @@ def test_posting_changes_against_brute_force(spark, sf):
                 want.add((url, cur["fetched_at"], prev["fetched_at"], changed))
     got = {(r["url"], r["fetched_at"], r["prev_fetched_at"], tuple(r["changed"])) for r in Q.posting_changes(spark, root).collect()}
     assert got == want
+
+
+def test_salary_bands_against_brute_force(spark):
+    import math
+
+    def job(job_id, salary, updated=T0):
+        return (job_id, "t", "d", "", dt.date(2015, 1, 1), dt.date(2015, 2, 1), updated, "u", salary, "", "", 1, "")
+
+    later = T0 + dt.timedelta(days=1)
+    jobs = [
+        job("JOB-1", "$4000to$6000"),
+        job("JOB-2", "$1,000to$2,000"),
+        job("JOB-3", ""),  # no salary shown
+        job("JOB-4", "$3000"),
+        job("JOB-5", "$9000to$7000"),  # bounds in reverse order
+        job("JOB-6", "negotiable"),
+        job("job-7 ", "$100to$200"),  # older spelling of JOB-7, replaced below
+        job("JOB-7", "$500to$700", later),
+        job("JOB-8", "$2000to$2500"),  # no links at all
+        job("JOB-9", "$8000to$9000"),
+    ]
+    labels = [("industry", 1, "Logistics"), ("industry", 2, "Retail"), ("job_level", 10, "Executive"), ("job_level", 11, "Manager")]
+    links = [
+        ("JOB-1", "industry", 1), ("JOB-1", "job_level", 10),
+        ("JOB-2", "industry", 1), ("JOB-2", "job_level", 10), ("JOB-2", "job_level", 10),  # repeated link
+        ("JOB-3", "industry", 1), ("JOB-3", "job_level", 10),
+        ("JOB-4", "industry", 2), ("JOB-4", "job_level", 11),
+        ("JOB-5", "industry", 1), ("JOB-5", "industry", 2),  # two industries, no level
+        ("JOB-6", "industry", 2), ("JOB-6", "job_level", 11),
+        ("JOB-7", "industry", 2), ("JOB-7", "job_level", 11),
+        ("JOB-9", "industry", 99),  # label that does not exist
+    ]
+    got = A.salary_bands(
+        spark.createDataFrame(jobs, schemas.JOB),
+        spark.createDataFrame(links, schemas.JOB_LINK),
+        spark.createDataFrame(labels, schemas.DIMENSION_LABEL),
+    )
+    bounds = {"JOB-1": (4000, 6000), "JOB-2": (1000, 2000), "JOB-4": (3000, 3000), "JOB-5": (7000, 9000),
+              "JOB-7": (500, 700), "JOB-8": (2000, 2500), "JOB-9": (8000, 9000)}
+    groups = {
+        (1, "Logistics", 10, "Executive"): ["JOB-1", "JOB-2", "JOB-3"],
+        (1, "Logistics", None, None): ["JOB-5"],
+        (2, "Retail", None, None): ["JOB-5"],
+        (2, "Retail", 11, "Manager"): ["JOB-4", "JOB-6", "JOB-7"],
+        (None, None, None, None): ["JOB-8", "JOB-9"],
+    }
+    want = []
+    for key, members in groups.items():
+        b = [bounds[m] for m in members if m in bounds]
+        mids = sorted((lo + hi) / 2 for lo, hi in b)
+        want.append(key + (
+            len(members), len(b), float(min(lo for lo, _ in b)), sum(lo for lo, _ in b) / len(b),
+            sum(hi for _, hi in b) / len(b), float(max(hi for _, hi in b)), mids[math.ceil(len(mids) / 2) - 1],
+        ))
+    assert normalized(spark_rows(got)) == normalized(want)
+
+
+def test_salary_bands_over_tables(spark, tables_root):
+    t = T.load_all(spark, tables_root, ("stored_job", "job_link", "dimension_label"))
+    rows = A.salary_bands(t["stored_job"], t["job_link"], t["dimension_label"]).collect()
+    jobs = A.current_jobs(t["stored_job"]).count()
+    assert sum(r["jobs"] for r in rows) >= jobs
+    for r in rows:
+        assert 0 <= r["with_salary"] <= r["jobs"]
+        if r["with_salary"]:
+            assert r["min_lower"] <= r["avg_lower"] <= r["avg_upper"] <= r["max_upper"]
+            assert r["min_lower"] <= r["median_mid"] <= r["max_upper"]
+        else:
+            assert r["median_mid"] is None
