@@ -122,17 +122,34 @@ def skip_known_jobs(cards: DataFrame, stored_job: DataFrame) -> DataFrame:
     return keyed.join(stored_keys(stored_job, keyed), "job_key", "left_anti").drop("job_key")
 
 
-def latest_details(detail_pages: DataFrame, urls: DataFrame | None = None) -> DataFrame:
-    """Latest capture with html per URL, optionally only for the wanted URLs.
+# Most wanted URLs narrowed with a broadcast (about 100 bytes each).
+MAX_BROADCAST_URLS = 1_000_000
+
+
+def for_wanted_urls(pages: DataFrame, urls: DataFrame, pick, max_urls: int = MAX_BROADCAST_URLS) -> DataFrame:
+    """``pick(pages)`` restricted to the wanted URLs, without a hot URL in one task.
 
-    Narrowing to the wanted URLs happens before the latest capture is picked,
-    so only pages that some card needs are shuffled and parsed.
+    When the wanted URLs are within the bound (counted first), they are
+    broadcast and the pages are narrowed map-side before ``pick``, so only
+    pages that some card needs are shuffled.  Above the bound ``pick`` runs
+    over all pages and its result (one row per URL) is joined to the wanted
+    URLs: a shuffle semi join of the pages themselves would send every
+    capture of a URL captured again and again into one task, while ``pick``
+    reduces them map-side first.
     """
+    wanted = urls.select("url").distinct()
+    if wanted.count() <= max_urls:
+        return pick(pages.join(F.broadcast(wanted), "url", "left_semi"))
+    return pick(pages).join(wanted, "url", "left_semi")
+
+
+def latest_details(detail_pages: DataFrame, urls: DataFrame | None = None) -> DataFrame:
+    """Latest capture with html per URL, optionally only for the wanted URLs."""
     from postingflow.sources.tables import detail_page_scan
 
-    if urls is not None:
-        detail_pages = detail_pages.join(urls.select("url").distinct(), "url", "left_semi")
-    return detail_page_scan(detail_pages)
+    if urls is None:
+        return detail_page_scan(detail_pages)
+    return for_wanted_urls(detail_pages, urls, detail_page_scan)
 
 
 def card_detail_join(cards: DataFrame, details: DataFrame) -> DataFrame:

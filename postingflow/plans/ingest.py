@@ -63,12 +63,15 @@ class Parsed:
 def latest_parsed_details(fields: DataFrame, urls: DataFrame) -> DataFrame:
     """Fields of the latest capture per wanted URL, from parsed captures."""
     cols = [c for c in fields.columns if c not in ("url", "tie_html")]
-    return (
-        fields.join(urls.select("url").distinct(), "url", "left_semi")
-        .groupBy("url")
-        .agg(F.max_by(F.struct(*cols), F.struct("fetched_at", "tie_html")).alias("d"))
-        .select("url", "d.*")
-    )
+
+    def latest(f):
+        return (
+            f.groupBy("url")
+            .agg(F.max_by(F.struct(*cols), F.struct("fetched_at", "tie_html")).alias("d"))
+            .select("url", "d.*")
+        )
+
+    return FR.for_wanted_urls(fields, urls, latest)
 
 
 def card_rejects(cards: DataFrame) -> DataFrame:

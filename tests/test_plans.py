@@ -40,3 +40,17 @@ def test_scan_prunes_columns_and_pushes_filters(spark):
     text = plan_text(Q.jobs_by_industry(spark, root))
     assert "PushedFilters: [IsNotNull(dimension), IsNotNull(label_id), EqualTo(dimension,industry), EqualTo(label_id,1)" in text
     assert "ReadSchema: struct<job_id:string,url:string>" in text
+
+
+def test_wanted_urls_narrowing_is_the_same_above_the_broadcast_bound(spark, tables_root):
+    from postingflow.operators import frontier as FR
+    from tests.compare import normalized, spark_rows
+
+    pages = T.load(spark, tables_root, "detail_pages")
+    cards = T.load(spark, tables_root, "listing_pages").select("url")
+    wanted = pages.select("url").distinct().where("url < 'https://jobs.example.com/job/5'").unionByName(cards)
+    small = FR.for_wanted_urls(pages, wanted, T.detail_page_scan)
+    large = FR.for_wanted_urls(pages, wanted, T.detail_page_scan, max_urls=0)
+    assert "BroadcastHashJoin" in plan_text(small)
+    assert normalized(spark_rows(small)) == normalized(spark_rows(large))
+    assert small.count() > 0
