@@ -103,12 +103,12 @@ def plan_ingest(
 ) -> Ingest:
     """All stages of one ingest batch over the given tables, lazily.
 
-    With ``stage_parsed`` (the default) the parsed cards and detail fields
-    are checkpointed into the shared checkpoint folder
-    (``spark.checkpoint.dir``): the cards feed the window, the URL dedup,
-    the known-id check and the choice of detail pages, and the fields feed
-    the job, label and link tables, so without staging each of those uses
-    would parse the pages again.  Lost executors then recompute from the
+    With ``stage_parsed`` (the default) the parsed cards, the cards that pass
+    all card filters and the detail fields are checkpointed into the shared
+    checkpoint folder (``spark.checkpoint.dir``): the cards feed the window,
+    the URL dedup, the known-id check and the choice of detail pages, and
+    the fields feed the job, label and link tables, so without staging each
+    of those uses would parse the pages again.  Lost executors then recompute from the
     staged rows, not from the pages.
 
     ``card_filters`` are DataFrame-to-DataFrame functions applied to cards
@@ -145,6 +145,8 @@ def plan_ingest(
         ok = FR.skip_known_jobs(ok, stored_job)
     for f in card_filters:
         ok = ok.transform(f)
+    if stage_parsed:
+        ok = ok.checkpoint()
 
     if parsed is None:
         details = FR.latest_details(tables["detail_pages"], ok.select("url"))
