@@ -375,12 +375,20 @@ def description_length_quantiles(stored_job: DataFrame, qs=(0.5, 0.9, 0.99), acc
 
 
 def shingle_sets(jobs: DataFrame) -> DataFrame:
-    """Distinct 3-word shingles of each job's lower-cased description."""
-    words = F.filter(F.split(F.lower("description"), r"\s+"), lambda w: w != "")
+    """Distinct 3-word shingles of each job's lower-cased description.
+
+    The words are computed once as a column before the shingles are cut:
+    referenced inside the ``transform`` lambda, the split would run again for
+    every shingle, quadratic in the description's length.
+    """
+    words = F.col("_words")
     n = F.size(words)
     runs = F.transform(F.sequence(F.lit(0), n - 3), lambda i: F.array_join(F.slice(words, i + 1, 3), " "))
     sh = F.when(n == 0, F.array().cast("array<string>")).when(n < 3, F.array(F.array_join(words, " "))).otherwise(runs)
-    return jobs.select("job_id", F.array_sort(F.array_distinct(sh)).alias("shingles")).where(F.size("shingles") > 0)
+    split = jobs.select("job_id", F.filter(F.split(F.lower("description"), r"\s+"), lambda w: w != "").alias("_words"))
+    # A description without words has no shingles; dropping it on the words
+    # keeps the filter from cutting the shingles a second time.
+    return split.where(n > 0).select("job_id", F.sort_array(F.array_distinct(sh)).alias("shingles"))
 
 
 def near_duplicate_postings(
