@@ -59,12 +59,15 @@ def posting_changes(fields: DataFrame) -> DataFrame:
     ``fields`` holds detail_fields of distinct captures with ``tie``, the rank
     of a capture's html among captures of the same URL and time.  Captures
     are ordered by (fetched_at, tie) per URL with a skew-safe previous-row
-    pass, so a URL captured again and again is spread over many tasks.
+    pass, so a URL captured again and again is spread over many tasks.  The
+    pass reads its input twice, so the tracked fields are staged in the
+    checkpoint folder first and the pages are parsed once.
     """
     from postingflow.operators.ordering import previous_in_order
 
     tracked = ["title", "closing_date", "vacancies"]
-    prev = previous_in_order(fields, ["url"], ["fetched_at", "tie"], tracked)
+    staged = fields.select("url", "fetched_at", "tie", *tracked).checkpoint()
+    prev = previous_in_order(staged, ["url"], ["fetched_at", "tie"], tracked)
     changed = F.array_compact(
         F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"prev_{c}")), F.lit(c)) for c in tracked])
     )
@@ -75,6 +78,58 @@ def posting_changes(fields: DataFrame) -> DataFrame:
     )
 
 
+HISTORY_COLUMNS = (
+    "job_id", "title", "description", "requirements", "posting_date", "closing_date",
+    "salary", "shift_pattern", "working_hours", "vacancies", "years_of_exp",
+    "industry", "categories", "emp_types", "job_level",
+)
+
+
+def posting_history(fields: DataFrame) -> DataFrame:
+    """Dated versions of each posting: one row per stretch of captures with equal content.
+
+    ``fields`` holds detail_fields (with text) of distinct captures and
+    ``tie`` as in ``posting_changes``.  Values are typed as the job table
+    stores them (job id stripped, dates parsed, vacancies as a number), so a
+    capture opens a new version only when a stored value would change; nulls
+    compare equal.  ``valid_from`` is the capture time that opened the
+    version, ``valid_to`` the one that opened the next (null for the current
+    version).  Both passes over a URL's captures are the skew-safe previous-row
+    pass; the second runs backwards over the opening captures only, so its
+    "previous" row is the next version.  Each pass reads its input twice, so
+    the typed captures and the opening captures are staged in the checkpoint
+    folder: the pages are parsed once.
+    """
+    from postingflow.operators.ordering import previous_in_order
+
+    typed = fields.select(
+        "url", "fetched_at", "tie",
+        C.strip_text("job_id").alias("job_id"),
+        "title", "description", "requirements",
+        C.parse_date("posting_date").alias("posting_date"),
+        C.parse_date("closing_date").alias("closing_date"),
+        "salary", "shift_pattern", "working_hours",
+        C.to_int("vacancies").alias("vacancies"),
+        "years_of_exp", "industry", "categories", "emp_types", "job_level",
+    )
+    tracked = list(HISTORY_COLUMNS)
+    prev = previous_in_order(typed.checkpoint(), ["url"], ["fetched_at", "tie"], tracked)
+    differs = reduce(lambda a, b: a | b, [~F.col(c).eqNullSafe(F.col(f"prev_{c}")) for c in tracked])
+    opens = prev.where(F.col("prev_fetched_at").isNull() | differs).select(
+        "url", "fetched_at", "tie", *tracked,
+        (-F.unix_micros("fetched_at")).alias("_back_t"),
+        (-F.col("tie")).alias("_back_tie"),
+    ).checkpoint()
+    nxt = previous_in_order(opens, ["url"], ["_back_t", "_back_tie"], ["fetched_at", *tracked])
+    return nxt.select(
+        "url",
+        F.col("fetched_at").alias("valid_from"),
+        F.col("prev_fetched_at").alias("valid_to"),
+        F.col("prev_fetched_at").isNull().alias("is_current"),
+        *tracked,
+    )
+
+
 def distinct_captures_ranked(detail_pages: DataFrame) -> DataFrame:
     """Distinct (url, fetched_at, html) captures with html, and each one's tie rank.
 

@@ -381,6 +381,12 @@ def posting_changes(spark: SparkSession, root: str) -> DataFrame:
     return A.posting_changes(E.detail_fields(captures, with_text=False))
 
 
+def posting_history(spark: SparkSession, root: str) -> DataFrame:
+    """Dated versions of every captured posting, with the stored values of each version."""
+    captures = A.distinct_captures_ranked(T.load(spark, root, "detail_pages"))
+    return A.posting_history(E.detail_fields(captures))
+
+
 def date_format_profile(spark: SparkSession, root: str) -> DataFrame:
     return A.date_format_profile(_current_fields(spark, root, with_text=False))
 

@@ -190,6 +190,90 @@ def test_posting_changes_against_brute_force(spark, sf):
     assert got == want
 
 
+def _history_by_walk(rows):
+    """Versions by walking each URL's captures in order (the brute force)."""
+    cols = A.HISTORY_COLUMNS
+
+    def value(r, c):
+        v = r[c]
+        return tuple(v) if isinstance(v, list) else v
+
+    by_url = {}
+    for r in rows:
+        by_url.setdefault(r["url"], []).append(r)
+    want = set()
+    for url, caps in by_url.items():
+        caps.sort(key=lambda r: (r["fetched_at"], r["html"].encode("utf-8")))
+        opens = [caps[0]] + [cur for prev, cur in zip(caps, caps[1:]) if any(value(prev, c) != value(cur, c) for c in cols)]
+        for i, r in enumerate(opens):
+            until = opens[i + 1]["fetched_at"] if i + 1 < len(opens) else None
+            want.add((url, r["fetched_at"], until, until is None, *[value(r, c) for c in cols]))
+    return want
+
+
+def _history_rows(df):
+    cols = ["url", "valid_from", "valid_to", "is_current", *A.HISTORY_COLUMNS]
+    return {tuple(tuple(v) if isinstance(v, list) else v for v in (r[c] for c in cols)) for r in df.collect()}
+
+
+def _typed_captures(spark, detail_pages):
+    from postingflow.operators import extract as E
+
+    dp = detail_pages.where("html is not null").select("url", "fetched_at", "html").distinct()
+    f = E.detail_fields(dp.withColumn("tie", F.lit(0)).withColumn("page", F.col("html")))
+    return f.select(
+        "url", "fetched_at", F.col("page").alias("html"),
+        C.strip_text("job_id").alias("job_id"), "title", "description", "requirements",
+        C.parse_date("posting_date").alias("posting_date"), C.parse_date("closing_date").alias("closing_date"),
+        "salary", "shift_pattern", "working_hours", C.to_int("vacancies").alias("vacancies"),
+        "years_of_exp", "industry", "categories", "emp_types", "job_level",
+    ).collect()
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_posting_history_against_brute_force(spark, sf):
+    root = os.path.join(data_dir(), sf)
+    want = _history_by_walk(_typed_captures(spark, T.load(spark, root, "detail_pages")))
+    got = _history_rows(Q.posting_history(spark, root))
+    assert got == want
+
+
+def test_posting_history_versions_of_built_captures(spark):
+    from tests.pages import detail_page
+
+    later = [T0 + dt.timedelta(hours=h) for h in range(6)]
+    a, b = detail_page(), detail_page(vacancies=" 3 ")
+    padded = detail_page(vacancies=" 003 ")  # same stored number as b
+    rows = [
+        ("u1", 1, a, later[0]),
+        ("u1", 1, a, later[0]),  # repeated row
+        ("u1", 1, a, later[1]),
+        ("u1", 2, b, later[2]),
+        ("u1", 2, padded, later[3]),
+        ("u1", 3, a, later[4]),  # back to the first content: a new version
+        ("u2", 1, detail_page(industry=None, closing=None), later[0]),
+        ("u2", 1, None, later[1]),  # failed render
+        ("u2", 2, detail_page(industry=None, closing=None, title=" Data Engineer "), later[2]),
+        ("u2", 2, detail_page(industry=None, closing=None, title=" Data Engineer  (Senior) "), later[2]),  # same time, other page
+    ]
+    pages = spark.createDataFrame(rows, schemas.DETAIL_PAGES)
+    captures = A.distinct_captures_ranked(pages)
+    from postingflow.operators import extract as E
+
+    got = A.posting_history(E.detail_fields(captures)).select("url", "valid_from", "valid_to", "is_current", "vacancies", "title").collect()
+    by_url = {}
+    for r in got:
+        by_url.setdefault(r["url"], []).append(r)
+    u1 = sorted(by_url["u1"], key=lambda r: r["valid_from"])
+    assert [(r["valid_from"], r["valid_to"], r["vacancies"]) for r in u1] == [
+        (later[0], later[2], 2), (later[2], later[4], 3), (later[4], None, 2)
+    ]
+    assert [r["is_current"] for r in u1] == [False, False, True]
+    u2 = sorted(by_url["u2"], key=lambda r: (r["valid_from"], r["valid_to"] is None))
+    assert len(u2) == 3 and u2[-1]["is_current"] and sum(r["is_current"] for r in u2) == 1
+    assert _history_rows(A.posting_history(E.detail_fields(captures))) == _history_by_walk(_typed_captures(spark, pages))
+
+
 def test_salary_bands_against_brute_force(spark):
     import math
 
