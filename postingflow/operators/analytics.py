@@ -504,6 +504,81 @@ def near_duplicate_postings(
     return pairs.dropDuplicates(["job_id_a", "job_id_b"])
 
 
+
+def repost_chains(stored_job: DataFrame, threshold: float = 0.8, max_rounds: int = 1000) -> DataFrame:
+    """Openings posted again under a new id after the earlier posting closed.
+
+    A job is a repost of an earlier one when their descriptions are near
+    duplicates (the pairs of ``near_duplicate_postings``), their titles are
+    equal after trimming and lowercasing, and it was posted after the earlier
+    one's closing date.  See ``repost_links`` for the chain each repost joins.
+    """
+    return repost_links(current_jobs(stored_job), near_duplicate_postings(stored_job, threshold), max_rounds)
+
+
+def repost_links(jobs: DataFrame, pairs: DataFrame, max_rounds: int = 1000) -> DataFrame:
+    """Each repost's predecessor and the first posting of its chain.
+
+    ``jobs`` has job_id, title, posting_date and closing_date; ``pairs`` has
+    job_id_a, job_id_b and similarity in either orientation.  Among the
+    earlier jobs a repost qualifies for, its predecessor is the one that
+    closed last (then the more similar, then the greater id), picked with a
+    map-side ``max_by`` so a description shared by many jobs never sends
+    its candidates to one task as a list.  Chains are followed one hop per
+    round with a join, over open chains only; a chain that comes back to a
+    visited job (possible only when dates run backwards) has no first job.
+    """
+    j = jobs.select("job_id", F.lower(F.trim("title")).alias("t"), "posting_date", "closing_date")
+    both = pairs.select(F.col("job_id_a").alias("x"), F.col("job_id_b").alias("y"), "similarity").unionByName(
+        pairs.select(F.col("job_id_b").alias("x"), F.col("job_id_a").alias("y"), "similarity")
+    )
+    earlier = j.select(F.col("job_id").alias("x"), F.col("t").alias("tx"), F.col("closing_date").alias("x_closed"))
+    later = j.select(F.col("job_id").alias("y"), F.col("t").alias("ty"), F.col("posting_date").alias("y_posted"))
+    edges = (
+        both.join(earlier, "x")
+        .join(later, "y")
+        .where((F.col("tx") == F.col("ty")) & (F.col("y_posted") > F.col("x_closed")))
+    )
+    pred = edges.groupBy("y").agg(
+        F.max_by(F.struct("x", "similarity", "x_closed", "y_posted"), F.struct("x_closed", "similarity", "x")).alias("p")
+    )
+    links = pred.select(
+        F.col("y").alias("job_id"),
+        F.col("p.x").alias("reposted_from"),
+        F.col("p.similarity").alias("similarity"),
+        F.datediff("p.y_posted", "p.x_closed").alias("gap_days"),
+    ).checkpoint()
+    up = links.select(F.col("job_id").alias("cur"), F.col("reposted_from").alias("up"))
+    state = links.select(
+        "job_id",
+        F.col("reposted_from").alias("cur"),
+        F.lit(1).alias("hops"),
+        F.array("job_id", "reposted_from").alias("visited"),
+    )
+    done = None
+    for i in range(max_rounds):
+        step = state.join(up, "cur", "left")
+        closes = F.col("up").isNull()
+        cycle = ~closes & F.array_contains("visited", F.col("up"))
+        step = step.select(
+            "job_id",
+            F.when(closes, F.col("cur")).when(cycle, F.lit(None)).otherwise(F.col("up")).alias("cur"),
+            F.when(closes | cycle, F.col("hops")).otherwise(F.col("hops") + 1).alias("hops"),
+            F.when(closes | cycle, F.col("visited")).otherwise(F.array_append("visited", F.col("up"))).alias("visited"),
+            (closes | cycle).alias("closed"),
+        )
+        if i % 4 == 3:
+            step = step.checkpoint()
+        finished = step.where("closed")
+        done = finished if done is None else done.unionByName(finished)
+        state = step.where("not closed")
+        if state.isEmpty():
+            break
+    roots = done.select("job_id", F.col("cur").alias("first_job_id"), F.when(F.col("cur").isNotNull(), F.col("hops")).alias("hops"))
+    return links.join(roots, "job_id").select(
+        "job_id", "reposted_from", "first_job_id", F.col("hops").cast("int").alias("hops"), "similarity", "gap_days"
+    )
+
 def industry_suggestion(
     stored_job: DataFrame, job_link: DataFrame, dimension_label: DataFrame, suspect_id: int = 1
 ) -> DataFrame:

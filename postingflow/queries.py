@@ -459,6 +459,11 @@ def near_duplicate_postings(spark: SparkSession, root: str) -> DataFrame:
     return A.near_duplicate_postings(T.load(spark, root, "stored_job"))
 
 
+def repost_chains(spark: SparkSession, root: str) -> DataFrame:
+    """Jobs reposted under a new id after the earlier posting closed, with their chain's first job."""
+    return A.repost_chains(T.load(spark, root, "stored_job"))
+
+
 def industry_suggestion(spark: SparkSession, root: str) -> DataFrame:
     job, links, dims = _t(spark, root, "stored_job", "job_link", "dimension_label")
     return A.industry_suggestion(job, links, dims, 1)

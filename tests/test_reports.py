@@ -74,6 +74,72 @@ def test_near_duplicates_on_odd_tables(spark):
     assert all(truth[p] >= 0.7 for p in got)
 
 
+def _reposts_by_walk(jobs, pairs):
+    """Predecessor and chain start of every repost, by plain loops (the brute force)."""
+    info = {r["job_id"]: r for r in jobs}
+    cands = {}
+    for (a, b), sim in pairs.items():
+        for x, y in ((a, b), (b, a)):
+            jx, jy = info[x], info[y]
+            if None in (jx["title"], jy["title"], jx["closing_date"], jy["posting_date"]):
+                continue
+            if jx["title"].strip().lower() == jy["title"].strip().lower() and jy["posting_date"] > jx["closing_date"]:
+                cands.setdefault(y, []).append((jx["closing_date"], sim, x))
+    pred = {y: max(c) for y, c in cands.items()}
+    want = set()
+    for y, (closed, sim, x) in pred.items():
+        seen, cur, hops = {y, x}, x, 1
+        while cur in pred and pred[cur][2] not in seen:
+            cur = pred[cur][2]
+            seen.add(cur)
+            hops += 1
+        first = None if cur in pred else cur
+        want.add((y, x, first, hops if first else None, round(sim, 9), (info[y]["posting_date"] - closed).days))
+    return want
+
+
+def _repost_rows(df):
+    return {(r["job_id"], r["reposted_from"], r["first_job_id"], r["hops"], round(r["similarity"], 9), r["gap_days"]) for r in df.collect()}
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "sf0.1", "odd"])
+def test_repost_links_against_brute_force(spark, sf):
+    job = T.load(spark, os.path.join(data_dir(), sf), "stored_job")
+    current = A.current_jobs(job)
+    rows = current.collect()
+    pairs = {p: v for p, v in brute_pairs({r["job_id"]: r["description"] for r in rows}).items() if v >= 0.8}
+    pairs_df = spark.createDataFrame([(a, b, v) for (a, b), v in pairs.items()], "job_id_a string, job_id_b string, similarity double")
+    assert _repost_rows(A.repost_links(current, pairs_df)) == _reposts_by_walk(rows, pairs)
+
+
+def test_repost_chains_of_built_jobs(spark):
+    # Made-up postings: one opening posted three times, a copy posted before the first closed,
+    # a copy under another title, and a pair whose dates run backwards.
+    text = "we build data tools for the warehouse team and run reports every week for the managers"
+    other = "nurses wanted for the night shift in the north ward of the city hospital every weekend"
+
+    def job(job_id, title, desc, posted, closed):
+        return (job_id, title, desc, "", posted, closed, T0, "u", "", "", "", 1, "")
+
+    d = dt.date
+    jobs = [
+        job("JOB-1", "Data Engineer", text, d(2015, 1, 1), d(2015, 1, 31)),
+        job("JOB-2", "data engineer ", text, d(2015, 2, 10), d(2015, 3, 10)),
+        job("JOB-3", "Data Engineer", text + " now", d(2015, 4, 1), d(2015, 4, 30)),
+        job("JOB-4", "Data Engineer", text, d(2015, 1, 15), d(2015, 2, 15)),  # posted while JOB-1 was open
+        job("JOB-5", "Analyst", text, d(2015, 6, 1), d(2015, 6, 30)),  # other title
+        job("JOB-6", "Nurse", other, d(2015, 3, 1), d(2015, 1, 1)),  # closes before it is posted
+        job("JOB-7", "Nurse", other, d(2015, 2, 1), d(2014, 12, 1)),
+    ]
+    got = {r["job_id"]: r for r in A.repost_chains(spark.createDataFrame(jobs, schemas.JOB)).collect()}
+    assert set(got) == {"JOB-2", "JOB-3", "JOB-6", "JOB-7"}
+    assert (got["JOB-2"]["reposted_from"], got["JOB-2"]["first_job_id"], got["JOB-2"]["hops"]) == ("JOB-1", "JOB-1", 1)
+    assert got["JOB-2"]["gap_days"] == 10 and got["JOB-2"]["similarity"] == 1.0
+    assert (got["JOB-3"]["reposted_from"], got["JOB-3"]["first_job_id"], got["JOB-3"]["hops"]) == ("JOB-2", "JOB-1", 2)
+    assert got["JOB-6"]["reposted_from"] == "JOB-7" and got["JOB-7"]["reposted_from"] == "JOB-6"
+    assert got["JOB-6"]["first_job_id"] is None and got["JOB-7"]["first_job_id"] is None
+
+
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 def test_description_length_quantiles_bounds(spark, sf):
     job = T.load(spark, os.path.join(data_dir(), sf), "stored_job")
