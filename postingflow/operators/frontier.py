@@ -164,8 +164,13 @@ def card_detail_join(cards: DataFrame, details: DataFrame) -> DataFrame:
 
 
 def pending_cards(cards: DataFrame, detail_pages: DataFrame) -> DataFrame:
-    """Cards whose URL has no detail capture with html yet."""
-    have = detail_pages.where(F.col("html").isNotNull()).select("url")
+    """Cards whose URL has no detail capture with html yet.
+
+    The captured URLs are made distinct first; that is a partial (map-side)
+    aggregation, so a URL captured again and again sends one row per map task
+    to the anti join, not one row per capture.
+    """
+    have = detail_pages.where(F.col("html").isNotNull()).select("url").distinct()
     return cards.join(have, "url", "left_anti")
 
 

@@ -180,3 +180,20 @@ def test_create_tables_is_idempotent(spark):
     assert len(names) == 12
     assert spark.table("pf_store_test.job").schema == schemas.JOB
     assert spark.table("pf_store_test.assoc_job_industry").columns == ["job_id", "industry_id"]
+
+
+def test_pending_cards_ignore_failed_renders_and_repeats(spark):
+    cards = spark.createDataFrame(
+        [("u1", 0), ("u2", 1), ("u3", 2), ("u3", 3)], "url string, position int"
+    )
+    # u1 is captured many times, u2 only failed to render, u3 never captured
+    details = spark.createDataFrame(
+        [("u1", 1, "<html/>", T0 + dt.timedelta(minutes=i)) for i in range(50)]
+        + [("u2", 1, None, T0), ("u2", None, None, T0), ("u9", 1, "<html/>", T0)],
+        schemas.DETAIL_PAGES,
+    )
+    assert rows(FR.pending_cards(cards, details), "url", "position") == [
+        ("u2", 1),
+        ("u3", 2),
+        ("u3", 3),
+    ]
