@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,3 +46,29 @@ def id_remainder(key: str, divisor: int) -> Column:
 
 def ascii_lower(c: Column) -> Column:
     return F.translate(c, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
+def runs(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Rows sorted by their first ``keys`` integer columns, as tables of whole runs of equal keys.
+
+    Each table comes with the bounds of its runs.
+    """
+    kept: pa.Table | None = None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch]) if kept is None else pa.concat_tables([kept, pa.Table.from_batches([batch])])
+        new = run_starts(rows, keys)
+        if len(new):
+            yield rows.slice(0, new[-1]).combine_chunks(), np.r_[0, new]
+            rows = rows.slice(new[-1])
+        kept = rows
+    if kept is not None and len(kept):
+        yield kept.combine_chunks(), np.array([0, len(kept)])
+
+
+def run_starts(rows: pa.Table, keys: int) -> np.ndarray:
+    """Where the key differs from that of the row before."""
+    changed = np.zeros(max(0, len(rows) - 1), bool)
+    for i in range(keys):
+        key = rows.column(i).to_numpy()
+        changed |= key[1:] != key[:-1]
+    return np.flatnonzero(changed) + 1

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postingflow.llm import bpe, language, sharding, simhash, topk, url_filter
+from postingflow.llm import bpe, contamination, language, passages, sharding, simhash, suffix_tree, topk, toxicity, url_filter
 from postingflow.llm.arrow import id_remainder
 from postingflow.session import checkpoint_root
 
@@ -69,3 +69,33 @@ def token_digests(spark: SparkSession, folder: str, vocabulary: str | None = Non
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Judge the URL of every captured page by the crawl's allow and block rules."""
     return url_filter.judge_urls(read(spark, folder, "pages").select("page_id", "url"), RULES).drop("url")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labelled ones, with the offending sentences."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    held_out = id_remainder("doc_id", 5) == 0
+    labels = read(spark, folder, "labels").select("doc_id", "toxic").where(~held_out)
+    found = toxicity.score(docs, toxicity.fit(docs.join(labels, "doc_id")))
+    return found.select(
+        "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted"), "offending"
+    )
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a suffix tree learned from six sevenths of them."""
+    held_out = id_remainder("doc_id", 7) == 2
+    scored = suffix_tree.score_texts(read(spark, folder, "documents").withColumn("learn", ~held_out))
+    return scored.withColumn("held_out", ~F.col("learn")).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items that occur in documents with at most 8 % of their characters edited."""
+    return contamination.contaminated(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that occur, nearly unchanged, in an earlier document too."""
+    return passages.repeated_passages(read(spark, folder, "documents"))

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postingflow.llm.arrow import add_columns, words
+from postingflow.llm.arrow import add_columns, runs, words
 from postingflow.llm.components import connected
 from postingflow.session import ship_package
 
@@ -136,27 +136,17 @@ def linked_codes(codes: DataFrame, radius: int) -> DataFrame:
     sharded = codes.select("code", F.explode(shard_keys(F.col("code"), radius)).alias("shard")).select("shard.choice", "shard.bits", "code")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept: np.ndarray = np.empty((3, 0), np.int64)
-        for batch in batches:
-            rows = np.concatenate([kept, np.stack([batch.column(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in range(3)])], axis=1)
-            new = np.flatnonzero((rows[0, 1:] != rows[0, :-1]) | (rows[1, 1:] != rows[1, :-1])) + 1
-            done = new[-1] if len(new) else 0
-            yield links(rows[:, :done], new[:-1])
-            kept = rows[:, done:]
-        yield links(kept, np.empty(0, np.int64))
-
-    def links(rows: np.ndarray, new: np.ndarray) -> pa.RecordBatch:
-        starts, ends = np.r_[0, new].astype(np.int64), np.r_[new, rows.shape[1]].astype(np.int64)
-        a, b = [], []
-        for start, end in zip(starts[ends - starts > 1], ends[ends - starts > 1]):
-            tree, shard = BKTree(radius), rows[2, start:end].tolist()
-            for code in shard:
-                tree.add(code & 0xFFFFFFFFFFFFFFFF)
-            for i, code in enumerate(shard):
-                if (first := tree.find(i)) != i:
-                    a.append(shard[first])
-                    b.append(code)
-        return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+        for rows, bounds in runs(batches, 2):
+            codes, a, b = rows["code"].to_numpy(), [], []
+            for n in np.flatnonzero(np.diff(bounds) > 1):
+                tree, shard = BKTree(radius), codes[bounds[n] : bounds[n + 1]].tolist()
+                for code in shard:
+                    tree.add(code & 0xFFFFFFFFFFFFFFFF)
+                for i, code in enumerate(shard):
+                    if (first := tree.find(i)) != i:
+                        a.append(shard[first])
+                        b.append(code)
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
     return sharded.repartition("choice", "bits").sortWithinPartitions("choice", "bits", "code").mapInArrow(run, "a bigint, b bigint")
 
