@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from postingflow.session import ship_package
+from postingflow.session import scratch_path, ship_package
 
 
 def add_columns(df: DataFrame, schema: str, make: Callable[[], Callable[[pa.RecordBatch], list]]) -> DataFrame:
@@ -34,6 +34,13 @@ def add_columns(df: DataFrame, schema: str, make: Callable[[], Callable[[pa.Reco
     return df.mapInArrow(run, out)
 
 
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared checkpoint folder and read again: smaller than a checkpoint."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def words(text: str | None) -> list[bytes]:
     """Words between ASCII white space, A-Z lower-cased, as UTF-8 bytes; none for null."""
     return text.encode().lower().split() if text else []
