@@ -8,11 +8,11 @@ teaches the model which sentences offend.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,19 +27,20 @@ LEAST_DOCS, START = 5, -8.0
 REMEMBERED = 500_000
 
 
-def features(word: str) -> list[str]:
-    """The word without signs around it, and its first letters."""
+def features(word: str) -> list[int]:
+    """Hashes of the word without signs around it, and of its first letters."""
     core = word.strip("!\"#$%&'()*+,-/:;<=>@[]^_`{|}~").lower()
-    return [core, *(f"{core[:n]}*" for n in BEGINNINGS if len(core) >= n)] if core else []
+    found = [core, *(f"{core[:n]}*" for n in BEGINNINGS if len(core) >= n)] if core else []
+    return [xxhash.xxh32_intdigest(f) >> 1 for f in found]
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    weights: dict[str, float]
+    weights: dict[int, float]
     start: float = START
 
 
-def fit(labelled: DataFrame, sample_docs: int = 8000, rounds: int = 80, sparse: float = 2e-5) -> ToxicityModel:
+def fit(labelled: DataFrame, sample_docs: int = 2500, rounds: int = 80, sparse: float = 2e-5) -> ToxicityModel:
     """Learn from ``text`` and ``toxic`` (0 or 1); rows where one is null do not count.
 
     At most about ``sample_docs`` documents of each class are drawn by a hash
@@ -55,20 +56,19 @@ def fit(labelled: DataFrame, sample_docs: int = 8000, rounds: int = 80, sparse:
     def make():
         def run(batch: pa.RecordBatch) -> list:
             bags = [[sorted({f for w in s.split() for f in features(w)}) for s in SENTENCE.findall(t.as_py())] for t in batch.column("text")]
-            return [pa.array(bags, pa.list_(pa.list_(pa.string())))]
+            return [pa.array(bags, pa.list_(pa.list_(pa.int32())))]
 
         return run
 
-    rows = add_columns(known.where(draw < share).select("toxic", "text"), "bags array<array<string>>", make).select("toxic", "bags").toArrow()
+    rows = add_columns(known.where(draw < share).select("toxic", "text"), "bags array<array<int>>", make).select("toxic", "bags").toArrow()
     labels = rows["toxic"].to_numpy().astype(np.float64)
     bags = rows["bags"].combine_chunks()
     sentences = bags.flatten()
-    names = sentences.flatten().dictionary_encode()
-    feature = names.indices.to_numpy()
-    in_sentence = np.repeat(np.arange(len(sentences)), sentences.value_lengths().to_numpy())
-    in_doc = np.repeat(np.arange(len(bags)), bags.value_lengths().to_numpy())
-    pairs = np.unique(feature.astype(np.int64) * len(bags) + in_doc[in_sentence])
-    common = np.bincount(pairs // len(bags), minlength=len(names.dictionary)) >= LEAST_DOCS
+    names, feature = np.unique(sentences.flatten().to_numpy(), return_inverse=True)
+    in_sentence = np.repeat(np.arange(len(sentences), dtype=np.int32), sentences.value_lengths().to_numpy())
+    in_doc = np.repeat(np.arange(len(bags), dtype=np.int32), bags.value_lengths().to_numpy())
+    pairs = np.unique(feature * len(bags) + in_doc[in_sentence])
+    common = np.bincount(pairs // len(bags), minlength=len(names)) >= LEAST_DOCS
     number = np.cumsum(common) - 1
     used = common[feature]
     feature, in_sentence = number[feature[used]], in_sentence[used]
@@ -89,8 +89,7 @@ def fit(labelled: DataFrame, sample_docs: int = 8000, rounds: int = 80, sparse:
         weights = np.sign(weights) * np.maximum(np.abs(weights) - step * sparse, 0)
         moved_start += slope.sum() ** 2
         start -= 0.3 * slope.sum() / np.sqrt(moved_start)
-    kept = names.dictionary.filter(pa.array(common)).to_pylist()
-    return ToxicityModel({n: float(w) for n, w in zip(kept, weights) if w}, float(start))
+    return ToxicityModel({n: float(w) for n, w in zip(names[common].tolist(), weights) if w}, float(start))
 
 
 def score(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
