@@ -169,14 +169,6 @@ def _attrs(attrs: dict) -> tuple:
     return tuple(("class" if k == "cls" else k, v) for k, v in attrs.items())
 
 
-def _self_and_descendants(node: Element):
-    todo = [node]
-    while todo:
-        n = todo.pop()
-        yield n
-        todo.extend(reversed([c for c in n.children if isinstance(c, Element)]))
-
-
 def _matches(node: Element, step: Step) -> bool:
     if step.tag != "*" and node.tag != step.tag:
         return False
@@ -235,21 +227,10 @@ def select_nodes(context: list[Element], steps) -> list[Element]:
         if not nodes:
             return []
         if step.axis == "desc":
-            doc = _document(nodes[0])
-            index = getattr(doc, "index", None)
-            if index is not None:
-                nodes = _descendants_step(nodes, step, index)
-                continue
-            seen, parents = set(), []
-            for n in nodes:
-                for d in _self_and_descendants(n):
-                    if id(d) not in seen:
-                        seen.add(id(d))
-                        parents.append(d)
-        else:
-            parents = nodes
+            nodes = _descendants_step(nodes, step, _document(nodes[0]).index)
+            continue
         out, seen = [], set()
-        for p in parents:
+        for p in nodes:
             k = 0
             for c in p.children:
                 if isinstance(c, Element) and _matches(c, step):
@@ -280,14 +261,21 @@ def select(root: Element | None, selector) -> list:
 
 BLOCK_TAGS = frozenset(
     "p div li h1 h2 h3 h4 h5 h6 tr table ul ol dl dt dd blockquote pre section "
-    "article header footer nav form address".split()
+    "article header footer nav form address main aside figure figcaption center option fieldset "
+    "legend details summary menu dir hr caption thead tbody tfoot".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _WS = re.compile(r"\s+")
 
 
 class _TextWriter:
     def __init__(self):
         self.parts: list[str] = []
+        self.marked = -1  # number of parts right after a list or heading marker
+
+    def mark(self, marker: str):
+        self.parts.append(marker)
+        self.marked = len(self.parts)
 
     def tail(self) -> str:
         for p in reversed(self.parts):
@@ -317,32 +305,41 @@ class _TextWriter:
         self.parts.append("\n" if tail.endswith("\n") else "\n\n")
 
     def start_block(self):
-        if self.tail() and not self.tail().endswith("\n\n"):
+        if len(self.parts) != self.marked and self.tail() and not self.tail().endswith("\n\n"):
             self.end_block()
 
 
-def _emit(node: Element, out: _TextWriter):
-    tag = node.tag
-    if tag in RAW_TEXT:
-        return
-    if tag == "br":
-        out.parts.append("\n")
-        return
-    block = tag in BLOCK_TAGS
-    if block:
-        out.start_block()
-    if tag in ("h1", "h2", "h3", "h4", "h5", "h6"):
-        out.parts.append("#" * int(tag[1]) + " ")
-    elif tag == "li":
-        out.parts.append("* ")
-    wrap = {"b": "**", "strong": "**", "i": "_", "em": "_"}.get(tag)
-    link = tag == "a" and "href" in node.attrs
-    start = len(out.parts)
-    for c in node.children:
-        if isinstance(c, str):
-            out.write_text(c)
-        else:
-            _emit(c, out)
+def to_markdown(node: Element) -> str:
+    """Markdown-style text of one element: blocks end with a blank line, table cells with a space.
+
+    Walks the tree with a list of its own, so nesting may be of any depth.
+    """
+    out = _TextWriter()
+    todo: list = [node]
+    while todo:
+        item = todo.pop()
+        if isinstance(item, str):
+            out.write_text(item)
+        elif isinstance(item, tuple):
+            _close(*item, out)
+        elif item.tag == "br":
+            out.parts.append("\n")
+        elif item.tag not in RAW_TEXT:
+            if item.tag in BLOCK_TAGS:
+                out.start_block()
+            if item.tag in HEADINGS:
+                out.mark("#" * int(item.tag[1]) + " ")
+            elif item.tag == "li":
+                out.mark("* ")
+            todo.append((item, len(out.parts)))
+            todo.extend(reversed(item.children))
+    return "".join(out.parts)
+
+
+def _close(node: Element, start: int, out: _TextWriter):
+    """End an element whose text begins at part ``start``."""
+    wrap = {"b": "**", "strong": "**", "i": "_", "em": "_"}.get(node.tag)
+    link = node.tag == "a" and "href" in node.attrs
     if wrap or link:
         inner = "".join(out.parts[start:])
         del out.parts[start:]
@@ -353,12 +350,7 @@ def _emit(node: Element, out: _TextWriter):
             if link:
                 core = "[" + core + "](" + node.attrs["href"] + ")"
         out.parts.append(core + inner[len(inner.rstrip(" ")):])
-    if block:
+    if node.tag in BLOCK_TAGS:
         out.end_block()
-
-
-def to_markdown(node: Element) -> str:
-    """Markdown-style text of one element: blocks end with a blank line."""
-    out = _TextWriter()
-    _emit(node, out)
-    return "".join(out.parts)
+    elif node.tag in ("td", "th"):
+        out.write_text(" ")

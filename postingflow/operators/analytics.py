@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window, functions as F
 
 from postingflow import schemas
+from postingflow.operators.chains import chain_ends
 from postingflow.functions import columns as C
 from postingflow.operators import extract as E
 from postingflow.operators.merge import bounded_broadcast
@@ -209,7 +210,7 @@ def open_postings_by_day(stored_job: DataFrame) -> DataFrame:
         valid.select(F.date_add("closing_date", 1).alias("day"), F.lit(-1).alias("d"))
     )
     deltas = events.groupBy("day").agg(F.sum("d").alias("d"))
-    days = bounds.where(F.col("lo").isNotNull() & F.col("hi").isNotNull()).select(
+    days = bounds.where(F.col("lo") <= F.col("hi")).select(
         F.explode(F.sequence("lo", "hi")).alias("day")
     )
     running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -505,7 +506,7 @@ def near_duplicate_postings(
 
 
 
-def repost_chains(stored_job: DataFrame, threshold: float = 0.8, max_rounds: int = 1000) -> DataFrame:
+def repost_chains(stored_job: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Openings posted again under a new id after the earlier posting closed.
 
     A job is a repost of an earlier one when their descriptions are near
@@ -513,10 +514,10 @@ def repost_chains(stored_job: DataFrame, threshold: float = 0.8, max_rounds: int
     equal after trimming and lowercasing, and it was posted after the earlier
     one's closing date.  See ``repost_links`` for the chain each repost joins.
     """
-    return repost_links(current_jobs(stored_job), near_duplicate_postings(stored_job, threshold), max_rounds)
+    return repost_links(current_jobs(stored_job), near_duplicate_postings(stored_job, threshold))
 
 
-def repost_links(jobs: DataFrame, pairs: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def repost_links(jobs: DataFrame, pairs: DataFrame) -> DataFrame:
     """Each repost's predecessor and the first posting of its chain.
 
     ``jobs`` has job_id, title, posting_date and closing_date; ``pairs`` has
@@ -524,9 +525,8 @@ def repost_links(jobs: DataFrame, pairs: DataFrame, max_rounds: int = 1000) -> D
     earlier jobs a repost qualifies for, its predecessor is the one that
     closed last (then the more similar, then the greater id), picked with a
     map-side ``max_by`` so a description shared by many jobs never sends
-    its candidates to one task as a list.  Chains are followed one hop per
-    round with a join, over open chains only; a chain that comes back to a
-    visited job (possible only when dates run backwards) has no first job.
+    its candidates to one task as a list.  A chain that runs into a cycle
+    (possible only when dates run backwards) has no first job.
     """
     j = jobs.select("job_id", F.lower(F.trim("title")).alias("t"), "posting_date", "closing_date")
     both = pairs.select(F.col("job_id_a").alias("x"), F.col("job_id_b").alias("y"), "similarity").unionByName(
@@ -548,33 +548,9 @@ def repost_links(jobs: DataFrame, pairs: DataFrame, max_rounds: int = 1000) -> D
         F.col("p.similarity").alias("similarity"),
         F.datediff("p.y_posted", "p.x_closed").alias("gap_days"),
     ).checkpoint()
-    up = links.select(F.col("job_id").alias("cur"), F.col("reposted_from").alias("up"))
-    state = links.select(
-        "job_id",
-        F.col("reposted_from").alias("cur"),
-        F.lit(1).alias("hops"),
-        F.array("job_id", "reposted_from").alias("visited"),
-    )
-    done = None
-    for i in range(max_rounds):
-        step = state.join(up, "cur", "left")
-        closes = F.col("up").isNull()
-        cycle = ~closes & F.array_contains("visited", F.col("up"))
-        step = step.select(
-            "job_id",
-            F.when(closes, F.col("cur")).when(cycle, F.lit(None)).otherwise(F.col("up")).alias("cur"),
-            F.when(closes | cycle, F.col("hops")).otherwise(F.col("hops") + 1).alias("hops"),
-            F.when(closes | cycle, F.col("visited")).otherwise(F.array_append("visited", F.col("up"))).alias("visited"),
-            (closes | cycle).alias("closed"),
-        )
-        if i % 4 == 3:
-            step = step.checkpoint()
-        finished = step.where("closed")
-        done = finished if done is None else done.unionByName(finished)
-        state = step.where("not closed")
-        if state.isEmpty():
-            break
-    roots = done.select("job_id", F.col("cur").alias("first_job_id"), F.when(F.col("cur").isNotNull(), F.col("hops")).alias("hops"))
+    roots = chain_ends(links.select(F.col("job_id").alias("node"), F.col("reposted_from").alias("next"))).select(
+        F.col("node").alias("job_id"), F.col("end").alias("first_job_id"), F.when(F.col("end").isNotNull(), F.col("hops")).alias("hops")
+    )
     return links.join(roots, "job_id").select(
         "job_id", "reposted_from", "first_job_id", F.col("hops").cast("int").alias("hops"), "similarity", "gap_days"
     )
@@ -600,10 +576,11 @@ def industry_suggestion(
     from postingflow.operators.repair import jobs_by_industry
 
     jobs = current_jobs(stored_job).select("job_key", "job_id", "title")
-    links = job_links(job_link, dimension_label, "industry").select("job_id", "label_id")
+    links = job_link.where("dimension = 'industry'").select("job_id", "label_id").distinct()
     per_job = links.groupBy("job_id").agg(F.count(F.lit(1)).alias("n"), F.first("label_id").alias("actual_id"))
+    existing = bounded_broadcast(labels_of(dimension_label, "industry").select(F.col("label_id").alias("actual_id")))
     labelled = (
-        jobs.join(per_job.where("n = 1"), "job_id")
+        jobs.join(per_job.where("n = 1").join(existing, "actual_id", "left_semi"), "job_id")
         .where(F.col("actual_id") != F.lit(suspect_id))
         .withColumn("holdout", F.col("job_key").rlike("[05]$"))
     )

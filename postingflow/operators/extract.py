@@ -124,10 +124,7 @@ def _card_parts(html):
     out = []
     for pos, article in enumerate(H.select(root, ARTICLE)):
         anchors = H.select_nodes([article], CARD_TITLE[:-1])
-        a_text = None
-        if anchors:
-            texts = [c for c in anchors[0].children if isinstance(c, str)]
-            a_text = texts[0] if texts else None
+        a_text = next((c for a in anchors for c in a.children if isinstance(c, str)), None)
         titles = H.select_nodes([article], CARD_LOCATIONS[:-1])
         titles = [n.attrs["title"] for n in titles if "title" in n.attrs]
         hrefs = [n.attrs["href"] for n in H.select_nodes([article], CARD_HREF[:-1]) if "href" in n.attrs]

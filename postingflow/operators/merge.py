@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from postingflow.operators.chains import chain_ends
 from postingflow import schemas
 from postingflow.functions import columns as C
 from postingflow.operators.frontier import seq
@@ -195,47 +196,18 @@ def cascade_rekey(dimension_label: DataFrame, job_link: DataFrame, label_rekeys:
     return dims, keyed_update(job_link, label_rekeys)
 
 
-def label_merge_closure(label_rekeys: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """Follow chains of id changes to each id's final target.
+def label_merge_closure(label_rekeys: DataFrame) -> DataFrame:
+    """Follow chains of id changes to each id's final target (null if they run into a cycle).
 
-    Each round moves every open path one hop with a join against the changes
-    table; paths that reach an id without a change (or a self-map) close, and
-    paths that come back to a visited id are cycles (null result).  Lineage is
-    cut every few rounds so long chains keep a short plan.
+    An id without a change, or moved to itself, ends its chain.
     """
     ch = latest_changes(label_rekeys)
-    nxt = ch.select("dimension", F.col("old_id").alias("cur"), F.col("new_id").alias("nxt"))
-    state = ch.select(
+    stays = F.col("old_id") == F.col("new_id")
+    moves = ch.where(~stays).select("dimension", F.col("old_id").alias("node"), F.col("new_id").alias("next"))
+    ends = chain_ends(moves, ["dimension"]).select(
         "dimension",
-        "old_id",
-        F.col("old_id").alias("cur"),
-        F.lit(0).alias("hops"),
-        F.array(F.col("old_id")).alias("visited"),
-        F.lit("open").alias("status"),
-    )
-    done = None
-    for i in range(max_rounds):
-        step = state.join(nxt, ["dimension", "cur"], "left")
-        closes = step["nxt"].isNull() | (step["nxt"] == step["cur"])
-        cycle = ~closes & F.array_contains("visited", step["nxt"])
-        step = step.select(
-            "dimension",
-            "old_id",
-            F.when(closes | cycle, F.col("cur")).otherwise(F.col("nxt")).alias("cur"),
-            F.when(closes | cycle, F.col("hops")).otherwise(F.col("hops") + 1).alias("hops"),
-            F.when(closes | cycle, F.col("visited")).otherwise(F.array_append("visited", F.col("nxt"))).alias("visited"),
-            F.when(closes, F.lit("done")).when(cycle, F.lit("cycle")).otherwise(F.lit("open")).alias("status"),
-        )
-        if i % 4 == 3:
-            step = step.checkpoint()
-        finished = step.where("status != 'open'")
-        done = finished if done is None else done.unionByName(finished)
-        state = step.where("status = 'open'")
-        if state.isEmpty():
-            break
-    return done.select(
-        "dimension",
-        "old_id",
-        F.when(F.col("status") == "done", F.col("cur")).alias("final_id"),
-        F.when(F.col("status") == "done", F.col("hops")).cast("int").alias("hops"),
+        F.col("node").alias("old_id"),
+        F.col("end").alias("final_id"),
+        F.when(F.col("end").isNotNull(), F.col("hops")).cast("int").alias("hops"),
     )
+    return ends.unionByName(ch.where(stays).select("dimension", "old_id", F.col("new_id").alias("final_id"), F.lit(0).alias("hops")))

@@ -22,12 +22,14 @@ def previous_in_order(df: DataFrame, key: list[str], order: list[str], values: l
     """Add ``prev_<c>`` for every order and value column: the previous row of the key.
 
     ``order`` must make rows of a key unique.  The first row of a key gets
-    nulls.
+    nulls.  The sliced rows are checkpointed: both uses below must see the
+    same slices, and a range partitioning that is planned again may cut
+    elsewhere.
     """
     spark = df.sparkSession
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     carried = order + values
-    cut = df.repartitionByRange(n, *key, *order).withColumn("_slice", F.spark_partition_id())
+    cut = df.repartitionByRange(n, *key, *order).withColumn("_slice", F.spark_partition_id()).checkpoint()
     within = Window.partitionBy("_slice", *key).orderBy(*order)
     rows = cut.select(
         *key, "_slice", *carried,

@@ -15,6 +15,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from postingflow.plans.store import read_if_there
 from postingflow import schemas
 from postingflow.operators import extract as E
 from postingflow.operators import frontier as FR
@@ -112,7 +113,7 @@ def plan_ingest(
     staged rows, not from the pages.
 
     ``card_filters`` are DataFrame-to-DataFrame functions applied to cards
-    before any detail page is joined or parsed; ``posting_stages`` are applied
+    of all pages, before a URL's repeats are dropped and before any detail page is joined or parsed; ``posting_stages`` are applied
     in order to the joined postings before the gate.
 
     With ``parsed`` the pages were parsed already (as they arrived) and the
@@ -140,11 +141,11 @@ def plan_ingest(
 
     ok = in_window.where(F.col("reason").isNull())
     ok = FR.allowed_hosts(ok, domain).drop("host")
+    for f in card_filters:
+        ok = ok.transform(f)
     ok = FR.dedup_cards(ok)
     if skip_known:
         ok = FR.skip_known_jobs(ok, stored_job)
-    for f in card_filters:
-        ok = ok.transform(f)
     if stage_parsed:
         ok = ok.checkpoint()
 
@@ -233,11 +234,8 @@ def output_frames(result: Ingest, materialize: bool = False) -> dict[str, DataFr
 
 def committed(spark: SparkSession, batch_dir: str) -> bool:
     """Whether a batch folder carries its commit marker."""
-    try:
-        spark.read.parquet(f"{batch_dir}/commit_marker").limit(1).collect()
-        return True
-    except Exception:
-        return False
+    marker = read_if_there(spark, f"{batch_dir}/commit_marker", "batch_id string")
+    return marker is not None and not marker.isEmpty()
 
 
 def write_batch(spark: SparkSession, frames: dict[str, DataFrame], batch_dir: str, batch_id) -> bool:
@@ -270,11 +268,16 @@ def write_ingest(spark: SparkSession, result: Ingest, out_dir: str, batch_id) ->
     return write_batch(spark, output_frames(result, materialize=True), batch_dir, batch_id)
 
 
+def write_rekey(spark: SparkSession, dimension_label: DataFrame, job_link: DataFrame, out_dir: str, batch_id) -> bool:
+    """Persist re-keyed labels together with their links, committed last, so that no link is left dangling."""
+    return write_batch(spark, {"dimension_label": dimension_label, "job_link": job_link}, f"{out_dir}/batch={batch_id}", batch_id)
+
+
 def read_committed(spark: SparkSession, out_dir: str, name: str, schema=None) -> DataFrame:
     """A table from the newest committed batch folder under ``out_dir``."""
     markers = spark.read.parquet(f"{out_dir}/batch=*/commit_marker").select(
         F.input_file_name().alias("f"), "batch_id"
     )
-    last = markers.agg(F.max_by("batch_id", F.col("batch_id").cast("long"))).first()[0]
+    last = markers.agg(F.max_by("batch_id", F.struct(F.col("batch_id").try_cast("long"), "batch_id"))).first()[0]
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(f"{out_dir}/batch={last}/{name}")

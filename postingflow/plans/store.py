@@ -9,6 +9,7 @@ is never written twice.  Readers only see committed batches.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
@@ -17,13 +18,20 @@ def _ledger(table_dir: str) -> str:
     return f"{table_dir}/_batches"
 
 
+def read_if_there(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The Parquet files under a path, or None if it does not exist; any other failure is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def committed_batches(spark: SparkSession, table_dir: str) -> list[str]:
     """Batch ids recorded in a table's ledger (a handful of tiny files)."""
-    try:
-        rows = spark.read.parquet(_ledger(table_dir)).select("batch").distinct().collect()
-    except Exception:
-        return []
-    return sorted(str(r[0]) for r in rows)
+    rows = read_if_there(spark, _ledger(table_dir), "batch string")
+    return sorted({str(r["batch"]) for r in rows.collect()}) if rows is not None else []
 
 
 def append_batch(spark: SparkSession, rows: DataFrame, table_dir: str, batch_id) -> bool:

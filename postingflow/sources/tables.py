@@ -66,7 +66,7 @@ def listing_page_scan(listing_pages: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.lit("listing").alias("stage"),
         F.lit("missing_field").alias("reason"),
         F.lit("html").alias("field"),
-    ).dropDuplicates()
+    )
     return good, rejects
 
 
