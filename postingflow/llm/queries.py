@@ -76,7 +76,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs = read(spark, folder, "documents").select("doc_id", "text")
     held_out = id_remainder("doc_id", 5) == 0
     labels = read(spark, folder, "labels").select("doc_id", "toxic").where(~held_out)
-    found = toxicity.score(docs, toxicity.fit(docs.join(labels, "doc_id")))
+    found = toxicity.score(docs, toxicity.fit(docs, labels))
     return found.select(
         "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted"), "offending"
     )

@@ -40,18 +40,20 @@ class ToxicityModel:
     start: float = START
 
 
-def fit(labelled: DataFrame, sample_docs: int = 2500, rounds: int = 80, sparse: float = 2e-5) -> ToxicityModel:
-    """Learn from ``text`` and ``toxic`` (0 or 1); rows where one is null do not count.
+def fit(docs: DataFrame, labels: DataFrame, sample_docs: int = 2500, rounds: int = 80, sparse: float = 2e-5) -> ToxicityModel:
+    """Learn from documents (``doc_id``, ``text``) and their ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
-    At most about ``sample_docs`` documents of each class are drawn by a hash
-    of ``doc_id``; every row is counted first, so the draw is even.
+    About ``sample_docs`` labels of each class are drawn by a hash of
+    ``doc_id``; every label is counted first, so the draw is even.  Only these
+    few labels travel to the documents.  Null texts and labels do not count.
     """
-    known = labelled.where("text is not null and toxic in (0, 1)")
-    counts = dict(labelled.where("toxic in (0, 1)").groupBy("toxic").count().collect())
+    usable = labels.where("toxic in (0, 1)").select("doc_id", "toxic")
+    counts = dict(usable.groupBy("toxic").count().collect())
     if len(counts) < 2:
         return ToxicityModel({}, START)
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("toxicity")), 11) / F.lit(float(2**53))
     share = F.when(F.col("toxic") == 1, min(1.0, sample_docs / counts[1])).otherwise(min(1.0, sample_docs / counts[0]))
+    drawn = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(usable.where(draw < share)), "doc_id")
 
     def make():
         def run(batch: pa.RecordBatch) -> list:
@@ -60,7 +62,7 @@ def fit(labelled: DataFrame, sample_docs: int = 2500, rounds: int = 80, sparse:
 
         return run
 
-    rows = add_columns(known.where(draw < share).select("toxic", "text"), "bags array<array<int>>", make).select("toxic", "bags").toArrow()
+    rows = add_columns(drawn.select("toxic", "text"), "bags array<array<int>>", make).select("toxic", "bags").toArrow()
     labels = rows["toxic"].to_numpy().astype(np.float64)
     bags = rows["bags"].combine_chunks()
     sentences = bags.flatten()

@@ -33,13 +33,14 @@ def test_offending_sentence_is_located(spark, odd_documents):
         if i % 4 == 0:
             said[draw.randrange(4)] += " grumbleface"
         rows.append((i, ". ".join(said) + ".", int(i % 4 == 0)))
-    model = toxicity.fit(spark.createDataFrame(rows, "doc_id bigint, text string, toxic int"))
+    labelled = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    model = toxicity.fit(labelled, labelled)
     text = "Green river. You grumbleface, stone! House."
     found = toxicity.score(spark.createDataFrame([(text,)], "text string"), model).first()
     assert found.toxicity > 0.5
     assert [text[s.start : s.start + s.length] for s in found.offending] == [" You grumbleface, stone"]
     assert all(r.toxicity < 0.5 and r.offending == [] for r in toxicity.score(odd_documents, model).collect())
-    assert toxicity.fit(odd_documents.withColumn("toxic", F.lit(None).cast("int"))).weights == {}
+    assert toxicity.fit(odd_documents, odd_documents.withColumn("toxic", F.lit(None).cast("int"))).weights == {}
 
 
 def test_scores_of_texts(spark):
