@@ -63,7 +63,7 @@ def test_next_words_of_a_context_have_probability_one(spark):
     rows = [(i, "a b a b a b c " * 5, True) for i in range(30)] + [(99, "b c x", False), (None, None, None)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, learn boolean")
     alphabet = {b"a": 2, b"b": 3, b"c": 4}
-    tree = suffix_tree.fit_tree(docs.where("learn"), alphabet, np.array([0, 30, 450, 450, 150]))
+    tree = suffix_tree.fit_tree(suffix_tree.numbered(docs), alphabet, np.array([0, 30, 450, 450, 150]))
     assert len(tree.log10) > 3
     assert all(abs(sum(10.0 ** row.astype(float)) - 1) < 1e-5 for row in tree.log10)
     scored = suffix_tree.score_texts(docs).collect()
