@@ -7,12 +7,12 @@ changed since are skipped.  Decoding joins the bytes of the vocabulary strings.
 
 from __future__ import annotations
 
-import heapq
 import json
 import re
+from array import array
 from collections.abc import Callable
 from functools import lru_cache
-from itertools import chain
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,10 @@ from postingflow.llm.arrow import add_columns
 # of letters, digits or other characters with one leading space, white space.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 
+#: A queue entry is a merge rank above the place of the pair; pairs that never merge come after all ranks.
+PLACE_BITS = 32
+PLACE, NO_MERGE = (1 << PLACE_BITS) - 1, 1 << 62
+
 #: Distinct words whose ids a worker remembers; the memory is emptied beyond.
 REMEMBERED = 1_000_000
 
@@ -36,21 +40,25 @@ def byte_characters() -> list[str]:
     return [chr(b) if b in visible else chr(next(others)) for b in range(256)]
 
 
+def packed(ids: list[int]) -> bytes:
+    return array("i", ids).tobytes()
+
+
 class WideSpace(Exception):
     """A space that touches more white space, so that the text around it is cut as a whole."""
 
 
 class Words(dict):
-    """Ids of words that follow a single space, worked out when first asked for."""
+    """Ids of words that follow a single space, 32 bits each, worked out when first asked for."""
 
-    def __init__(self, encode: Callable[[str], list[int]]) -> None:
+    def __init__(self, encode: Callable[[str], bytes]) -> None:
         super().__init__()
         self.encode = encode
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
+    def __missing__(self, word: str) -> bytes:
         if not word or word[0].isspace() or word[-1].isspace():
             raise WideSpace
-        ids = self[word] = tuple(self.encode(word))
+        ids = self[word] = self.encode(word)
         return ids
 
 
@@ -65,7 +73,8 @@ class Vocabulary:
         self.special = {t["content"]: t["id"] for t in data["added_tokens"]}
         self.first = [ids[c] for c in characters]
         merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in data["model"]["merges"]]
-        self.ranks = {ids[a] << 32 | ids[b]: rank for rank, (a, b) in enumerate(merges)}
+        self.ranks = {ids[a] << 32 | ids[b]: rank << PLACE_BITS for rank, (a, b) in enumerate(merges)}
+        self.byte_ranks = {(a, b): self.ranks.get(x << 32 | y, NO_MERGE) for a, x in enumerate(self.first) for b, y in enumerate(self.first)}
         self.merged = [ids[a + b] for a, b in merges]
         self.bytes = {i: bytes(byte_of[c] for c in token) for token, i in ids.items()}
         self.bytes |= {i: token.encode() for token, i in self.special.items()}
@@ -75,60 +84,75 @@ class Vocabulary:
         self.known = Words(self.spaced)
 
     def merge(self, piece: str) -> list[int]:
-        """Ids of one piece, merging the pair of lowest rank, leftmost first, until none is left."""
-        first, rank_of = self.first, self.ranks.get
-        ids = [first[b] for b in piece.encode()]
-        end = len(ids)
-        queue = [rank << 32 | i for i in range(end - 1) if (rank := rank_of(ids[i] << 32 | ids[i + 1])) is not None]
+        """Ids of one piece, merging the pair of lowest rank, leftmost first, until none is left.
+
+        An entry of the queue is a rank with the place of the pair's first
+        symbol; ``entries`` has the one that is valid now for each place.
+        """
+        data = piece.encode()
+        ids = [*map(self.first.__getitem__, data)]
+        entries = [rank + i for i, rank in enumerate(map(self.byte_ranks.__getitem__, zip(data, data[1:])))]
+        queue = [entry for entry in entries if entry < NO_MERGE]
         if not queue:
             return ids
-        heapq.heapify(queue)
-        before, after = list(range(-1, end)), list(range(1, end + 2))
+        heapify(queue)
+        entries.append(NO_MERGE)
+        end, rank_of, merged_of = len(ids), self.ranks.get, self.merged
+        before, after = [*range(-1, end)], [*range(1, end + 2)]
         while queue:
-            entry = heapq.heappop(queue)
-            i, rank = entry & 0xFFFFFFFF, entry >> 32
-            j = after[i]
-            if ids[i] < 0 or j >= end or rank_of(ids[i] << 32 | ids[j]) != rank:
+            entry = heappop(queue)
+            i = entry & PLACE
+            if entries[i] != entry:
                 continue  # one of the two symbols has changed since
-            merged = ids[i] = self.merged[rank]
+            j = after[i]
+            merged = ids[i] = merged_of[entry >> PLACE_BITS]
             ids[j] = -1
+            entries[j] = entries[i] = NO_MERGE
             after[i] = k = after[j]
             before[k] = i
             if k < end and (rank := rank_of(merged << 32 | ids[k])) is not None:
-                heapq.heappush(queue, rank << 32 | i)
-            if (h := before[i]) >= 0 and (rank := rank_of(ids[h] << 32 | merged)) is not None:
-                heapq.heappush(queue, rank << 32 | h)
+                entries[i] = entry = rank + i
+                heappush(queue, entry)
+            if (h := before[i]) >= 0:
+                if (rank := rank_of(ids[h] << 32 | merged)) is not None:
+                    entries[h] = entry = rank + h
+                    heappush(queue, entry)
+                else:
+                    entries[h] = NO_MERGE
         return [x for x in ids if x >= 0]
 
-    def spaced(self, word: str) -> list[int]:
+    def spaced(self, word: str) -> bytes:
         """Ids of a word after a space; a closing comma or full stop never merges with letters."""
         if word.isalpha():
-            return self.merge(" " + word)
+            return packed(self.merge(" " + word))
         if word[-1] in ".," and word[:-1].isalpha():
-            return [*self.known[word[:-1]], self.first[ord(word[-1])]]
+            return self.known[word[:-1]] + packed([self.first[ord(word[-1])]])
         return self.cut(" " + word)
 
-    def cut(self, text: str) -> list[int]:
-        return [x for piece in self.pieces.findall(text) for x in self.merge(piece)]
+    def cut(self, text: str) -> bytes:
+        return packed([x for piece in self.pieces.findall(text) for x in self.merge(piece)])
 
-    def encode(self, text: str) -> list[int]:
+    def encode_packed(self, text: str) -> bytes:
+        """The text's ids, 32 bits each."""
         known, out = self.known, []
         for part in self.specials.split(text) if self.specials else [text]:
             if part in self.special:
-                out.append(self.special[part])
+                out.append(packed([self.special[part]]))
                 continue
             start, *words = part.split(" ")
             try:
                 if not start or start[-1].isspace():
                     raise WideSpace
-                ids = list(chain.from_iterable(map(known.__getitem__, words)))
-                out.extend(self.cut(start))
-                out.extend(ids)
+                ids = b"".join(map(known.__getitem__, words))
+                out += self.cut(start), ids
             except WideSpace:
-                out.extend(self.cut(part))
+                out.append(self.cut(part))
         if len(known) > REMEMBERED:
             known.clear()
-        return out
+        return b"".join(out)
+
+    def encode(self, text: str) -> list[int]:
+        return np.frombuffer(self.encode_packed(text), np.int32).tolist()
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "replace")
@@ -157,12 +181,9 @@ def encode(docs: DataFrame, definition: str, text: str = "text", out: str = "tok
         vocabulary = vocabulary_of(shared.value)
 
         def run(batch: pa.RecordBatch) -> list:
-            ids, ends = [], [0]
-            for value in batch.column(text):
-                found = np.array(vocabulary.encode(value.as_py() or ""), np.int32)
-                ids.append(found)
-                ends.append(ends[-1] + len(found))
-            return [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids) if ids else [], pa.int32()))]
+            ids = [vocabulary.encode_packed(value.as_py() or "") for value in batch.column(text)]
+            ends = np.cumsum([0, *map(len, ids)]) // 4
+            return [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))]
 
         return run
 
