@@ -12,6 +12,9 @@ from pyspark.sql.types import StructType
 
 from postingflow.session import scratch_path, ship_package
 
+#: Rows of a batch that are worked on and returned at a time, so that a task never holds a large batch's results.
+SLICE_ROWS = 1000
+
 
 def add_columns(df: DataFrame, schema: str, make: Callable[[], Callable[[pa.RecordBatch], list]]) -> DataFrame:
     """``df`` with the columns of ``schema`` added by one Arrow pass.
@@ -27,9 +30,11 @@ def add_columns(df: DataFrame, schema: str, make: Callable[[], Callable[[pa.Reco
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = make()
-        for batch in batches:
-            old = [batch.column(i) for i, n in enumerate(batch.schema.names) if n not in added.names]
-            yield pa.RecordBatch.from_arrays(old + work(batch), names=out.names)
+        for whole in batches:
+            for start in range(0, max(1, len(whole)), SLICE_ROWS):
+                batch = whole.slice(start, SLICE_ROWS)
+                old = [batch.column(i) for i, n in enumerate(batch.schema.names) if n not in added.names]
+                yield pa.RecordBatch.from_arrays(old + work(batch), names=out.names)
 
     return df.mapInArrow(run, out)
 

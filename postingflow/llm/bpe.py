@@ -30,7 +30,7 @@ PLACE_BITS = 32
 PLACE, NO_MERGE = (1 << PLACE_BITS) - 1, 1 << 62
 
 #: Distinct words whose ids a worker remembers; the memory is emptied beyond.
-REMEMBERED = 1_000_000
+REMEMBERED = 600_000
 
 
 def byte_characters() -> list[str]:

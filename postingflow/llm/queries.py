@@ -57,8 +57,8 @@ def token_digests(spark: SparkSession, folder: str, vocabulary: str | None = Non
     """Encode and decode all documents; report token counts and checksums of ids and texts."""
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     definition = bpe.read_definition(path)
-    encoded = bpe.encode(read(spark, folder, "documents").select("doc_id", "text"), definition).drop("text")
-    return bpe.decode(encoded, definition).select(
+    encoded = bpe.encode(read(spark, folder, "documents").select("doc_id", "text"), definition, out="text")  # ids take the text's place
+    return bpe.decode(encoded.withColumnRenamed("text", "token_ids"), definition).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
