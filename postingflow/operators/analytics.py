@@ -17,9 +17,12 @@ from postingflow.operators import extract as E
 from postingflow.operators.merge import bounded_broadcast
 
 
-def current_jobs(stored_job: DataFrame) -> DataFrame:
-    """One row per job_key: the latest last_updated, ties to greatest job_id, url."""
-    cols = schemas.JOB_COLUMNS
+def current_jobs(stored_job: DataFrame, *columns: str) -> DataFrame:
+    """One row per job_key: the latest last_updated, ties to greatest job_id, url.
+
+    Only the named columns are read, or all of them if none is named.
+    """
+    cols = columns or stored_job.columns
     return (
         stored_job.withColumn("job_key", C.job_key("job_id"))
         .groupBy("job_key")
@@ -203,7 +206,7 @@ def distinct_urls_approx(detail_pages: DataFrame, rsd: float = 0.01) -> DataFram
 
 def open_postings_by_day(stored_job: DataFrame) -> DataFrame:
     """Open jobs per calendar day, from +1/-1 events instead of one row per open day."""
-    jobs = current_jobs(stored_job).select("posting_date", "closing_date")
+    jobs = current_jobs(stored_job, "posting_date", "closing_date")
     bounds = jobs.agg(F.min("posting_date").alias("lo"), F.max("closing_date").alias("hi"))
     valid = jobs.where(F.col("posting_date") <= F.col("closing_date"))
     events = valid.select(F.col("posting_date").alias("day"), F.lit(1).alias("d")).unionByName(
@@ -221,7 +224,7 @@ def open_postings_by_day(stored_job: DataFrame) -> DataFrame:
 
 
 def postings_by_month_industry(stored_job: DataFrame, job_link: DataFrame, dimension_label: DataFrame) -> DataFrame:
-    jobs = current_jobs(stored_job).select("job_id", F.trunc("posting_date", "month").alias("month"))
+    jobs = current_jobs(stored_job, "job_id", "posting_date").select("job_id", F.trunc("posting_date", "month").alias("month"))
     links = job_links(job_link, dimension_label, "industry").select("job_id", F.col("label_id").alias("industry_id"), F.col("label").alias("industry"))
     return (
         jobs.join(links, "job_id", "left")
@@ -233,14 +236,14 @@ def postings_by_month_industry(stored_job: DataFrame, job_link: DataFrame, dimen
 
 def closing_soon(stored_job: DataFrame, as_of: str = "2015-07-01", days: int = 7) -> DataFrame:
     d0 = F.to_date(F.lit(as_of))
-    jobs = current_jobs(stored_job)
+    jobs = current_jobs(stored_job, "job_id", "title", "closing_date")
     return jobs.where((F.col("closing_date") >= d0) & (F.col("closing_date") < F.date_add(d0, days))).select(
         "job_id", "title", "closing_date", F.datediff("closing_date", d0).cast("int").alias("days_left")
     )
 
 
 def vacancy_totals_by_level(stored_job: DataFrame, job_link: DataFrame, dimension_label: DataFrame) -> DataFrame:
-    jobs = current_jobs(stored_job).select("job_id", "vacancies")
+    jobs = current_jobs(stored_job, "job_id", "vacancies")
     links = job_links(job_link, dimension_label, "job_level")
     return (
         jobs.join(links, "job_id")
@@ -261,7 +264,7 @@ def salary_bands(
     industry is reduced inside each task before the shuffle.
     """
     bounds = C.salary_bounds("salary")
-    jobs = current_jobs(stored_job).select(
+    jobs = current_jobs(stored_job, "job_id", "salary").select(
         "job_id", bounds.getField("lower").alias("lower"), bounds.getField("upper").alias("upper")
     )
     industry = job_links(job_link, dimension_label, "industry").select(
@@ -456,7 +459,7 @@ def near_duplicate_postings(
     distinct set; candidate set pairs from shared band buckets are verified
     with the exact Jaccard index before members are paired.
     """
-    jobs = current_jobs(stored_job).select("job_id", "description")
+    jobs = current_jobs(stored_job, "job_id", "description")
     sets = shingle_sets(jobs).withColumn("set_key", F.sha2(F.array_join("shingles", "\u0001"), 256))
     reps = sets.groupBy("set_key").agg(F.first("shingles").alias("shingles"))
     k = bands * rows
@@ -514,7 +517,7 @@ def repost_chains(stored_job: DataFrame, threshold: float = 0.8) -> DataFrame:
     equal after trimming and lowercasing, and it was posted after the earlier
     one's closing date.  See ``repost_links`` for the chain each repost joins.
     """
-    return repost_links(current_jobs(stored_job), near_duplicate_postings(stored_job, threshold))
+    return repost_links(current_jobs(stored_job, "job_id", "title", "posting_date", "closing_date"), near_duplicate_postings(stored_job, threshold))
 
 
 def repost_links(jobs: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -575,7 +578,7 @@ def industry_suggestion(
 
     from postingflow.operators.repair import jobs_by_industry
 
-    jobs = current_jobs(stored_job).select("job_key", "job_id", "title")
+    jobs = current_jobs(stored_job, "job_id", "title")
     links = job_link.where("dimension = 'industry'").select("job_id", "label_id").distinct()
     per_job = links.groupBy("job_id").agg(F.count(F.lit(1)).alias("n"), F.first("label_id").alias("actual_id"))
     existing = bounded_broadcast(labels_of(dimension_label, "industry").select(F.col("label_id").alias("actual_id")))
@@ -622,15 +625,15 @@ def industry_suggestion(
 
 def crawl_run_summary(crawl_runs: DataFrame, listing_pages: DataFrame, windows: DataFrame) -> DataFrame:
     """Captures, failures, windowed captures, cards and distinct URLs per run."""
-    from postingflow.operators.frontier import in_window
+    from postingflow.operators.frontier import pages_in_window
 
     caps = listing_pages.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("captures"), F.count(F.when(F.col("html").isNull(), 1)).alias("failed")
     )
-    w = windows.select("run_id", "window_start", "window_end")
-    kept = listing_pages.dropDuplicates().join(w, "run_id").where(in_window()).drop("window_start", "window_end")
-    in_win = kept.groupBy("run_id").agg(F.count(F.lit(1)).alias("in_window"))
-    cards = E.listing_cards(kept.where(F.col("html").isNotNull()))
+    kept = pages_in_window(listing_pages, windows)
+    captures = kept.withColumn("html", F.sha2("html", 256)).distinct()
+    in_win = captures.groupBy("run_id").agg(F.count(F.lit(1)).alias("in_window"))
+    cards = E.distinct_cards(kept)
     card_stats = cards.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("cards"),
         F.count(F.when(F.col("reason").isNotNull(), 1)).alias("bad_cards"),

@@ -146,20 +146,42 @@ def card_parts(pages: DataFrame) -> DataFrame:
     return _arrow_map(pages, fields, _card_parts, explode=True)
 
 
-def listing_cards(pages: DataFrame, base_url: str = BASE_URL) -> DataFrame:
+def distinct_parsed(pages: DataFrame, parse) -> DataFrame:
+    """``parse(pages)`` with the rows of repeated captures once.
+
+    Captures are told apart by a digest of their page, in column ``capture``,
+    after the parse: the pages themselves are never shuffled.
+    """
+    captures = pages.where(F.col("html").isNotNull()).withColumn("capture", F.sha2("html", 256))
+    return parse(captures).distinct()
+
+
+def distinct_cards(listing_pages: DataFrame, base_url: str = BASE_URL) -> DataFrame:
+    """``listing_cards`` of every distinct capture with html."""
+    pages = listing_pages.withColumnRenamed("url", "page_url")
+    cards = distinct_parsed(pages, lambda p: listing_cards(p, base_url, carry=("page_url", "capture")))
+    return cards.drop("page_url", "capture")
+
+
+def distinct_details(detail_pages: DataFrame, with_text: bool = True) -> DataFrame:
+    """``detail_fields`` of every distinct capture with html."""
+    return distinct_parsed(detail_pages, lambda p: detail_fields(p, with_text)).drop("run_id", "capture")
+
+
+def listing_cards(pages: DataFrame, base_url: str = BASE_URL, carry: tuple[str, ...] = ()) -> DataFrame:
     """Split listing captures into cards with listing id, locations and URL.
 
-    ``pages`` holds distinct captures with html.  reason is the first of
-    missing_field, bad_job_id, bad_url (null for a readable card) and field
-    the first failing field; failed fields are null.  raw_url keeps the URL
-    as built, for the rejects table.
+    ``pages`` holds captures with html; ``carry`` names further columns to
+    pass on.  reason is the first of missing_field, bad_job_id, bad_url (null
+    for a readable card) and field the first field with that reason; failed
+    fields are null.
     """
-    raw = card_parts(pages.select("page_no", "run_id", "fetched_at", "html"))
+    raw = card_parts(pages.select("page_no", "run_id", "fetched_at", *carry, "html"))
     url = C.absolute_url(base_url, F.col("href"))
     id_ok = C.has_listing_id("anchor_text")
     reason_field = (
-        F.when(F.col("anchor_text").isNull(), F.struct(F.lit("missing_field"), F.lit("listing_job_id")))
-        .when(F.col("locations_text").isNull(), F.struct(F.lit("missing_field"), F.lit("locations")))
+        F.when(F.col("locations_text").isNull(), F.struct(F.lit("missing_field"), F.lit("locations")))
+        .when(F.col("anchor_text").isNull(), F.struct(F.lit("missing_field"), F.lit("listing_job_id")))
         .when(F.col("href").isNull(), F.struct(F.lit("missing_field"), F.lit("url")))
         .when(~id_ok, F.struct(F.lit("bad_job_id"), F.lit("listing_job_id")))
         .when(url.rlike(r"\s"), F.struct(F.lit("bad_url"), F.lit("url")))
@@ -174,7 +196,7 @@ def listing_cards(pages: DataFrame, base_url: str = BASE_URL) -> DataFrame:
         F.when(~url.rlike(r"\s"), url).alias("url"),
         reason_field.getField("col1").alias("reason"),
         reason_field.getField("col2").alias("field"),
-        url.alias("raw_url"),
+        *carry,
     )
 
 

@@ -12,6 +12,23 @@ from postingflow.functions import columns as C
 
 CARD_KEY = ["page_no", "run_id", "fetched_at", "position"]
 
+# The largest side that is broadcast; beyond either bound joins shuffle.
+MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 256 << 20
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Whether a side is small, by its rows and the bytes of its texts."""
+    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in df.dtypes if kind == "string"]
+    size = sum(texts, F.lit(8 * len(df.columns)))
+    rows, total = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(size), F.lit(0))).first()
+    return rows <= max_rows and total <= max_bytes
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Broadcast a side only after checking that it is small; else the planner picks a shuffle join."""
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+
 
 def seq() -> F.Column:
     """Arrival order of a card: when its listing page was fetched, then where."""
@@ -50,14 +67,17 @@ def in_window(page_no="page_no") -> F.Column:
 
 
 def page_window(listing_pages: DataFrame, windows: DataFrame) -> DataFrame:
-    """Distinct listing captures that lie inside their run's window."""
-    w = windows.select("run_id", "window_start", "window_end")
-    return (
-        listing_pages.dropDuplicates()
-        .join(w, "run_id", "inner")
-        .where(in_window())
-        .select(*listing_pages.columns)
-    )
+    """Distinct listing captures that lie inside their run's window.
+
+    Pages outside it are dropped before any page is shuffled.
+    """
+    return pages_in_window(listing_pages, windows).dropDuplicates()
+
+
+def pages_in_window(listing_pages: DataFrame, windows: DataFrame) -> DataFrame:
+    """Listing captures inside their run's window, repeats included."""
+    w = bounded_broadcast(windows.select("run_id", "window_start", "window_end").checkpoint())
+    return listing_pages.join(w, "run_id").where(in_window()).select(*listing_pages.columns)
 
 
 def allowed_hosts(cards: DataFrame, domain: str = "jobs.example.com") -> DataFrame:
@@ -122,14 +142,10 @@ def skip_known_jobs(cards: DataFrame, stored_job: DataFrame) -> DataFrame:
     return keyed.join(stored_keys(stored_job, keyed), "job_key", "left_anti").drop("job_key")
 
 
-# Most wanted URLs narrowed with a broadcast (about 100 bytes each).
-MAX_BROADCAST_URLS = 1_000_000
-
-
-def for_wanted_urls(pages: DataFrame, urls: DataFrame, pick, max_urls: int = MAX_BROADCAST_URLS) -> DataFrame:
+def for_wanted_urls(pages: DataFrame, urls: DataFrame, pick, max_urls: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """``pick(pages)`` restricted to the wanted URLs, without a hot URL in one task.
 
-    When the wanted URLs are within the bound (counted first), they are
+    When the wanted URLs are within the bound (measured first), they are
     broadcast and the pages are narrowed map-side before ``pick``, so only
     pages that some card needs are shuffled.  Above the bound ``pick`` runs
     over all pages and its result (one row per URL) is joined to the wanted
@@ -138,7 +154,7 @@ def for_wanted_urls(pages: DataFrame, urls: DataFrame, pick, max_urls: int = MAX
     reduces them map-side first.
     """
     wanted = urls.select("url").distinct()
-    if wanted.count() <= max_urls:
+    if fits_broadcast(wanted, max_urls):
         return pick(pages.join(F.broadcast(wanted), "url", "left_semi"))
     return pick(pages).join(wanted, "url", "left_semi")
 
@@ -215,3 +231,31 @@ def missing_pages(crawl_runs: DataFrame, listing_pages: DataFrame, totals: DataF
     )
     have = listing_pages.where(F.col("html").isNotNull()).select("run_id", "page_no")
     return due.join(have, ["run_id", "page_no"], "left_anti").select("run_id", F.col("page_no").cast("int"))
+
+
+def next_crawl_requests(
+    missing: DataFrame, pending: DataFrame, listing_pages: DataFrame, detail_attempts: DataFrame, search_url: str
+) -> DataFrame:
+    """Result pages and posting pages still to fetch, with the tries made so far.
+
+    ``missing`` holds the runs' missing pages and ``pending`` the cards
+    without a detail page.  A result page that any run captured is not due.
+    """
+    captures = listing_pages.select("page_no", "run_id", "url", "fetched_at", F.col("html").isNotNull().alias("usable"))
+    tries = captures.distinct().groupBy("page_no").agg(F.count(F.lit(1)).alias("attempts"), F.max("usable").alias("usable"))
+    listing = missing.select("page_no").distinct().join(tries, "page_no", "left").where("usable is null or not usable").select(
+        F.lit("listing").alias("kind"), F.concat(F.lit(search_url), "page_no").alias("url"), F.lit(5).alias("priority"),
+        "attempts", F.lit(None).cast("string").alias("last_error"),
+    )
+    failures = F.when(F.col("error").isNotNull(), F.struct("attempted_at", "error"))
+    tried = detail_attempts.distinct().groupBy("url").agg(
+        F.count(F.lit(1)).alias("attempts"), F.max(failures).getField("error").alias("last_error")
+    )
+    detail = pending.select("url").distinct().join(tried, "url", "left").select(
+        F.lit("detail").alias("kind"), "url", F.lit(1).alias("priority"), "attempts", "last_error"
+    )
+    attempts = F.coalesce("attempts", F.lit(0)).cast("long")
+    return listing.unionByName(detail).select(
+        "kind", "url", "priority", F.when(attempts > 0, "failed").otherwise("untried").alias("state"),
+        attempts.alias("attempts"), "last_error",
+    )

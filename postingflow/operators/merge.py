@@ -13,20 +13,11 @@ from pyspark.sql import DataFrame, Window, functions as F
 from postingflow.operators.chains import chain_ends
 from postingflow import schemas
 from postingflow.functions import columns as C
-from postingflow.operators.frontier import seq
+from postingflow.operators.frontier import bounded_broadcast, seq
 
 JOB_COLUMNS = schemas.JOB_COLUMNS
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Broadcast a side only after checking that it is small.
-
-    The count runs on the (small) input itself; above the bound the plain
-    DataFrame is returned and the planner picks a shuffle join.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 # --- job table --------------------------------------------------------------
 
 

@@ -77,7 +77,7 @@ def latest_parsed_details(fields: DataFrame, urls: DataFrame) -> DataFrame:
 
 def card_rejects(cards: DataFrame) -> DataFrame:
     return cards.where(F.col("reason").isNotNull()).select(
-        F.col("raw_url").alias("url"),
+        "url",
         F.col("listing_job_id").alias("job_id"),
         F.lit("card").alias("stage"),
         "reason",
@@ -91,41 +91,30 @@ def posting_rejects(postings: DataFrame) -> DataFrame:
     )
 
 
-def plan_ingest(
+@dataclass
+class Cards:
+    all: DataFrame  # listing_cards of all distinct captures with html
+    wanted: DataFrame  # cards that survive window, hosts, filters, dedup, known ids
+    listing_rejects: DataFrame
+    totals: DataFrame
+    windows: DataFrame
+
+
+def select_cards(
     tables: dict[str, DataFrame],
-    as_of,
     base_url: str = E.BASE_URL,
     domain: str = DOMAIN,
     skip_known: bool = True,
     card_filters=(),
-    posting_stages=(),
     stage_parsed: bool = True,
     parsed: Parsed | None = None,
-) -> Ingest:
-    """All stages of one ingest batch over the given tables, lazily.
-
-    With ``stage_parsed`` (the default) the parsed cards, the cards that pass
-    all card filters and the detail fields are checkpointed into the shared
-    checkpoint folder (``spark.checkpoint.dir``): the cards feed the window,
-    the URL dedup, the known-id check and the choice of detail pages, and
-    the fields feed the job, label and link tables, so without staging each
-    of those uses would parse the pages again.  Lost executors then recompute from the
-    staged rows, not from the pages.
-
-    ``card_filters`` are DataFrame-to-DataFrame functions applied to cards
-    of all pages, before a URL's repeats are dropped and before any detail page is joined or parsed; ``posting_stages`` are applied
-    in order to the joined postings before the gate.
-
-    With ``parsed`` the pages were parsed already (as they arrived) and the
-    capture tables are not read; everything else is the same plan.
-    """
-    stored_job = tables["stored_job"]
-
+) -> Cards:
+    """The part of an ingest that reads listing pages only (see ``plan_ingest``)."""
     if parsed is None:
         listing = tables["listing_pages"]
-        good_pages, listing_rejects = T.listing_page_scan(listing)
+        _, listing_rejects = T.listing_page_scan(listing)
         totals = E.total_pages(listing)
-        cards = E.listing_cards(good_pages, base_url)
+        cards = E.distinct_cards(listing, base_url)
         if stage_parsed:
             cards = cards.checkpoint()
     else:
@@ -138,27 +127,59 @@ def plan_ingest(
         .where(FR.in_window())
         .drop("window_start", "window_end")
     )
-
     ok = in_window.where(F.col("reason").isNull())
     ok = FR.allowed_hosts(ok, domain).drop("host")
     for f in card_filters:
         ok = ok.transform(f)
     ok = FR.dedup_cards(ok)
     if skip_known:
-        ok = FR.skip_known_jobs(ok, stored_job)
+        ok = FR.skip_known_jobs(ok, tables["stored_job"])
     if stage_parsed:
         ok = ok.checkpoint()
+    return Cards(cards, ok, listing_rejects, totals, windows)
+
+
+def plan_ingest(
+    tables: dict[str, DataFrame],
+    as_of,
+    base_url: str = E.BASE_URL,
+    domain: str = DOMAIN,
+    skip_known: bool = True,
+    card_filters=(),
+    posting_stages=(),
+    stage_parsed: bool = True,
+    parsed: Parsed | None = None,
+) -> Ingest:
+    """All stages of one ingest batch over the given tables, lazily.
+
+    With ``stage_parsed`` (the default) the parsed cards, the cards that pass
+    all card filters and the postings are checkpointed into the shared
+    checkpoint folder (``spark.checkpoint.dir``): the cards feed the window,
+    the URL dedup, the known-id check and the choice of detail pages, and
+    the postings feed the job, label and link tables, so without staging each
+    of those uses would parse the pages again.  Lost executors then recompute
+    from the staged rows, not from the pages.
+
+    ``card_filters`` are DataFrame-to-DataFrame functions applied to cards
+    of all pages, before a URL's repeats are dropped and before any detail
+    page is joined or parsed; ``posting_stages`` are applied in order to the
+    joined postings before the gate.
+
+    With ``parsed`` the pages were parsed already (as they arrived) and the
+    capture tables are not read; everything else is the same plan.
+    """
+    stored_job = tables["stored_job"]
+    picked = select_cards(tables, base_url, domain, skip_known, card_filters, stage_parsed, parsed)
+    cards, ok = picked.all, picked.wanted
 
     if parsed is None:
         details = FR.latest_details(tables["detail_pages"], ok.select("url"))
         fields = E.detail_fields(details.select("url", "fetched_at", "html"))
-        if stage_parsed:
-            fields = fields.checkpoint()
         captured = tables["detail_pages"]
     else:
         fields = latest_parsed_details(parsed.fields, ok.select("url"))
         captured = parsed.fields.select("url", F.col("tie_html").alias("html"))
-    joined = FR.card_detail_join(ok.drop("reason", "field", "raw_url"), fields)
+    joined = FR.card_detail_join(ok.drop("reason", "field"), fields)
     for stage in posting_stages:
         joined = joined.transform(stage)
     postings = Q.storable_gate(joined)
@@ -175,7 +196,7 @@ def plan_ingest(
     links = M.new_links(firsts, dims, tables["job_link"])
     job_link = tables["job_link"].unionByName(links)
 
-    rejects = listing_rejects.unionByName(card_rejects(cards)).unionByName(posting_rejects(postings))
+    rejects = picked.listing_rejects.unionByName(card_rejects(cards)).unionByName(posting_rejects(postings))
     return Ingest(
         cards=cards,
         good_cards=ok,
@@ -189,7 +210,7 @@ def plan_ingest(
         new_links=links,
         job_link=job_link,
         rejects=rejects,
-        extra={"totals": totals, "windows": windows, "fields": fields},
+        extra={"totals": picked.totals, "windows": picked.windows, "fields": fields},
     )
 
 

@@ -18,8 +18,10 @@ from postingflow.operators import extract as E
 from postingflow.operators import frontier as FR
 from postingflow.operators import merge as M
 from postingflow.operators import quality as Q
+from postingflow.operators import records as RE
 from postingflow.operators import repair as R
 from postingflow.plans import ingest as I
+from postingflow.session import scratch_path
 from postingflow.sources import tables as T
 
 CARD_KEY = FR.CARD_KEY
@@ -46,18 +48,26 @@ def _ingest(spark, root, skip_known=True, **kw) -> I.Ingest:
     return I.plan_ingest(tables, default_as_of(tables), skip_known=skip_known, **kw)
 
 
+def _selected(spark, root, **kw) -> I.Cards:
+    return I.select_cards(T.load_all(spark, root, ("listing_pages", "crawl_runs", "stored_job")), **kw)
+
+
+def _written(spark, name, frames: dict[str, DataFrame], table: str) -> DataFrame:
+    """Write a job's tables as one committed batch and read one of them back."""
+    out = scratch_path(spark, name)
+    I.write_batch(spark, frames, f"{out}/batch=1", 1)
+    return I.read_committed(spark, out, table, frames[table].schema)
+
+
 def _good_cards(spark, root, stage: bool = False) -> DataFrame:
     """Readable cards of every distinct capture; staged when a job uses them twice."""
-    listing = T.load(spark, root, "listing_pages")
-    good, _ = T.listing_page_scan(listing)
-    cards = E.listing_cards(good).where(F.col("reason").isNull())
+    cards = E.distinct_cards(T.load(spark, root, "listing_pages")).where(F.col("reason").isNull())
     return cards.checkpoint() if stage else cards
 
 
 def _current_fields(spark, root, with_text=True) -> DataFrame:
     """detail_fields of every distinct capture with html."""
-    dp = T.load(spark, root, "detail_pages").where(F.col("html").isNotNull()).dropDuplicates()
-    return E.detail_fields(dp.select("url", "fetched_at", "html"), with_text=with_text)
+    return E.distinct_details(T.load(spark, root, "detail_pages"), with_text)
 
 
 # --- scans and sources --------------------------------------------------------
@@ -84,8 +94,7 @@ def total_pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def listing_cards(spark: SparkSession, root: str) -> DataFrame:
-    good, _ = T.listing_page_scan(T.load(spark, root, "listing_pages"))
-    return E.listing_cards(good).select(*CARD_KEY, "listing_job_id", "locations", "url", "reason")
+    return E.distinct_cards(T.load(spark, root, "listing_pages")).select(*CARD_KEY, "listing_job_id", "locations", "url", "reason")
 
 
 def detail_fields(spark: SparkSession, root: str) -> DataFrame:
@@ -94,8 +103,8 @@ def detail_fields(spark: SparkSession, root: str) -> DataFrame:
 
 
 def html_to_text(spark: SparkSession, root: str) -> DataFrame:
-    dp = T.load(spark, root, "detail_pages").where(F.col("html").isNotNull()).dropDuplicates()
-    return E.html_to_text(dp.select("url", "fetched_at", "html"))
+    texts = E.distinct_parsed(T.load(spark, root, "detail_pages"), E.html_to_text)
+    return texts.select("url", "fetched_at", "description", "requirements")
 
 
 def custom_extraction(spark: SparkSession, root: str) -> DataFrame:
@@ -139,13 +148,23 @@ def card_detail_join(spark: SparkSession, root: str) -> DataFrame:
     dp = T.load(spark, root, "detail_pages")
     details = FR.latest_details(dp, cards.select("url"))
     fields = E.detail_fields(details.select("url", "fetched_at", "html"), with_text=False)
-    return FR.card_detail_join(cards.drop("reason", "field", "raw_url"), fields).select(
+    return FR.card_detail_join(cards.drop("reason", "field"), fields).select(
         *CARD_KEY, "url", "locations", "detail_fetched_at", "job_id"
     )
 
 
 def pending_cards(spark: SparkSession, root: str) -> DataFrame:
-    return _ingest(spark, root).pending.select(*CARD_KEY, "listing_job_id", "url")
+    pending = FR.pending_cards(_selected(spark, root).wanted, T.load(spark, root, "detail_pages"))
+    return pending.select(*CARD_KEY, "listing_job_id", "url")
+
+
+def next_crawl_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Result and posting pages that the next crawl must fetch, and whether they failed before."""
+    listing, dp, runs, tries = _t(spark, root, "listing_pages", "detail_pages", "crawl_runs", "detail_attempts")
+    picked = _selected(spark, root)
+    missing = FR.missing_pages(runs, listing, picked.totals)
+    pending = FR.pending_cards(picked.wanted, dp)
+    return FR.next_crawl_requests(missing, pending, listing, tries, f"{E.BASE_URL}/search?page=")
 
 
 def crawl_progress(spark: SparkSession, root: str) -> DataFrame:
@@ -162,15 +181,14 @@ def listing_detail_id_mismatch(spark: SparkSession, root: str) -> DataFrame:
     cards = _good_cards(spark, root, stage=True)
     dp = T.load(spark, root, "detail_pages")
     fields = E.detail_fields(FR.latest_details(dp, cards.select("url")).select("url", "fetched_at", "html"), with_text=False)
-    joined = FR.card_detail_join(cards.drop("reason", "field", "raw_url"), fields)
+    joined = FR.card_detail_join(cards.drop("reason", "field"), fields)
     differs = F.col("job_id").isNull() | (C.job_key("job_id") != C.job_key("listing_job_id"))
     return joined.where(differs).select(*CARD_KEY, "listing_job_id", "job_id")
 
 
 def orphan_detail_pages(spark: SparkSession, root: str) -> DataFrame:
     listing, dp = _t(spark, root, "listing_pages", "detail_pages")
-    good, _ = T.listing_page_scan(listing)
-    card_urls = E.listing_cards(good).where(F.col("url").isNotNull()).select("url").distinct()
+    card_urls = E.distinct_cards(listing).where(F.col("url").isNotNull()).select("url").distinct()
     return A.orphan_detail_pages(dp, card_urls)
 
 
@@ -193,7 +211,7 @@ def job_projection(spark: SparkSession, root: str) -> DataFrame:
     cards = _good_cards(spark, root, stage=True)
     details = FR.latest_details(tables["detail_pages"], cards.select("url"))
     fields = E.detail_fields(details.select("url", "fetched_at", "html"))
-    joined = Q.storable_gate(FR.card_detail_join(cards.drop("reason", "field", "raw_url"), fields))
+    joined = Q.storable_gate(FR.card_detail_join(cards.drop("reason", "field"), fields))
     return Q.job_projection(joined.where("storable"), as_of)
 
 
@@ -314,8 +332,8 @@ def card_filters(spark: SparkSession, root: str) -> DataFrame:
         featured = per_url.join(pages_per_run, "run_id").where("pages > 1 and on_pages = pages").select("run_id", "url")
         return df.join(featured, ["run_id", "url"], "left_anti")
 
-    ingest = _ingest(spark, root, card_filters=(has_location, not_featured))
-    return ingest.good_cards.select(*CARD_KEY, "listing_job_id", "url")
+    picked = _selected(spark, root, card_filters=(has_location, not_featured))
+    return picked.wanted.select(*CARD_KEY, "listing_job_id", "url")
 
 
 # --- repair and lookups -----------------------------------------------------------
@@ -362,13 +380,64 @@ def keyed_update(spark: SparkSession, root: str) -> DataFrame:
 
 def cascade_rekey(spark: SparkSession, root: str) -> DataFrame:
     dims, links, rekeys = _t(spark, root, "dimension_label", "job_link", "label_rekeys")
-    return M.cascade_rekey(dims, links, rekeys)[0]
+    labels, rekeyed = M.cascade_rekey(dims, links, rekeys)
+    return _written(spark, "cascade-rekey", {"dimension_label": labels, "job_link": rekeyed}, "dimension_label")
+
+
+def label_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Links after the requested label merges, with the label each id has then."""
+    dims, links, merges = _t(spark, root, "dimension_label", "job_link", "label_merges")
+    labels, moved = RE.merge_labels(dims, links, merges)
+    out = scratch_path(spark, "label-merge")
+    I.write_rekey(spark, labels, moved, out, 1)
+    return RE.labelled_links(I.read_committed(spark, out, "job_link"), I.read_committed(spark, out, "dimension_label"))
 
 
 def label_merge_closure(spark: SparkSession, root: str) -> DataFrame:
     return M.label_merge_closure(T.load(spark, root, "label_rekeys"))
 
 
+# --- whole stores ---------------------------------------------------------------------
+
+
+def posting_export(spark: SparkSession, root: str) -> DataFrame:
+    """Each stored posting as one record with its label texts."""
+    return RE.posting_export(*_t(spark, root, "stored_job", "dimension_label", "job_link"))
+
+
+def store_cleanup(spark: SparkSession, root: str) -> DataFrame:
+    """Links of the store once repeated keys and dangling links are in quarantine."""
+    jobs, links, removed = RE.clean_store(*_t(spark, root, "stored_job", "dimension_label", "job_link"))
+    return _written(spark, "store-cleanup", {"stored_job": jobs, "job_link": links, "quarantine": removed}, "job_link")
+
+
+def archive_restore(spark: SparkSession, root: str) -> DataFrame:
+    """Records of the store after merging another store's exported postings into it."""
+    jobs, labels, links = RE.restore_archive(
+        *_t(spark, root, "archived_posting", "stored_job", "dimension_label", "job_link")
+    )
+    out = scratch_path(spark, "archive-restore")
+    names = ("stored_job", "dimension_label", "job_link")
+    I.write_batch(spark, dict(zip(names, (jobs, labels, links))), f"{out}/batch=1", 1)
+    return RE.posting_export(*[I.read_committed(spark, out, name) for name in names])
+
+
+CUTS = ["2015-04-01 00:00:00", "2015-07-01 00:00:00", "2015-10-01 00:00:00", "2016-01-01 00:00:00"]
+
+
+def successive_ingests(spark: SparkSession, root: str, cuts: list[str] = CUTS) -> DataFrame:
+    """Records of the store after one ingest per cut, each on top of the one before."""
+    from postingflow.plans import successive
+
+    store = successive.successive_ingests(spark, T.load_all(spark, root, INGEST_TABLES), cuts, scratch_path(spark, "ingests"))
+    return RE.posting_export(store["stored_job"], store["dimension_label"], store["job_link"])
+
+
+def industry_terms(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty words that most set each industry's postings apart."""
+    return RE.industry_terms(*_t(spark, root, "stored_job", "dimension_label", "job_link"))
+
+
 # --- reports ------------------------------------------------------------------------
 
 

@@ -81,6 +81,22 @@ LABEL_REKEYS = _schema(
     ("requested_at", TimestampType()),
 )
 
+DETAIL_ATTEMPTS = _schema(
+    ("url", StringType()),
+    ("run_id", LongType()),
+    ("attempted_at", TimestampType()),
+    ("error", StringType()),
+)
+
+# Postings of another store, with their label texts in lists.
+ARCHIVED_POSTING = StructType(
+    JOB.fields
+    + [
+        StructField(n, ArrayType(StringType()), True)
+        for n in ("job_categories", "employment_types", "industries", "locations", "job_levels")
+    ]
+)
+
 PAGES = _schema(
     ("page_id", LongType()),
     ("url", StringType()),
@@ -104,6 +120,9 @@ TABLES = {
     "job_link": JOB_LINK,
     "crawl_runs": CRAWL_RUNS,
     "label_rekeys": LABEL_REKEYS,
+    "label_merges": LABEL_REKEYS,
+    "detail_attempts": DETAIL_ATTEMPTS,
+    "archived_posting": ARCHIVED_POSTING,
     "pages": PAGES,
 }
 
