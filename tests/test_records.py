@@ -231,3 +231,12 @@ def test_reports_read_only_the_columns_they_need(spark, tables_root):
 def test_pages_are_parsed_before_repeats_are_dropped(spark, tables_root):
     plan = Q.detail_fields(spark, tables_root)._jdf.queryExecution().executedPlan().toString()
     assert plan.index("Exchange") < plan.index("MapInArrow") and "Exchange" not in plan[plan.index("MapInArrow"):]
+
+
+def test_card_filters_drop_the_featured_posting_and_cards_without_locations(spark, tmp_path):
+    featured = card(9)
+    pages = [(n, 1, f"p{n}", listing_page(" 2 ", [featured, card(n), (f"Role (ID:JOB-7{n})", f"/job/7{n}", None)]), T0) for n in (1, 2)]
+    built = tables(spark, pages, [])
+    for name in ("listing_pages", "crawl_runs", "stored_job"):
+        built[name].write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert {r.listing_job_id for r in Q.card_filters(spark, str(tmp_path)).collect()} == {"JOB-1", "JOB-2"}
