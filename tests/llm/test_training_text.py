@@ -156,6 +156,19 @@ def test_edited_passage_is_found_and_cut(spark, odd_documents):
     assert passages.repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_passage_is_found_behind_a_first_document_with_a_piece_of_it(spark):
+    draw = random.Random(17)
+    text = lambda n: [f"w{draw.randrange(10**6)}" for _ in range(n)]
+    rows, wanted = [], set()
+    for i in range(0, 400, 10):
+        passage = text(60)
+        rows += [(i, [*text(30), *passage[10:50], *text(30)]), (i + 1, [*text(40), *passage]), (i + 2, [*passage, *text(40)])]
+        wanted.add((i + 2, i + 1))
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in rows], "doc_id bigint, text string")
+    found = {(r.doc_id, r.first_id) for r in passages.repeated_passages(docs).collect()}
+    assert found <= wanted and len(found) >= 0.95 * len(wanted)
+
+
 def test_pipeline(spark):
     out = corpus_pipeline.run(spark, f"{DATA}/sf0.001")
     docs = spark.read.parquet(f"{DATA}/sf0.001/documents.parquet")
