@@ -169,6 +169,14 @@ def test_passage_is_found_behind_a_first_document_with_a_piece_of_it(spark):
     assert found <= wanted and len(found) >= 0.95 * len(wanted)
 
 
+def test_every_copy_of_a_passage_in_one_document_is_found(spark):
+    draw = random.Random(23)
+    text = lambda n: [f"w{draw.randrange(10**6)}" for _ in range(n)]
+    passage = text(70)
+    docs = spark.createDataFrame([(1, " ".join([*text(50), *passage])), (2, " ".join([*passage, *text(300), *passage, *text(20)]))], "doc_id bigint, text string")
+    assert {(r.start_word, r.n_words) for r in passages.repeated_passages(docs).collect()} == {(0, 70), (370, 70)}
+
+
 def test_pipeline(spark):
     out = corpus_pipeline.run(spark, f"{DATA}/sf0.001")
     docs = spark.read.parquet(f"{DATA}/sf0.001/documents.parquet")
