@@ -7,8 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postingflow.llm import bpe, contamination, language, passages, sharding, simhash, suffix_tree, topk, toxicity, url_filter
-from postingflow.llm.arrow import id_remainder
+from postingflow.llm import (
+    bpe, clustering, contamination, hard_negatives, language, mixing, passages, sharding, simhash, suffix_tree, topk, toxicity, url_filter,
+)
+from postingflow.llm.arrow import id_remainder, staged
 from postingflow.session import checkpoint_root
 
 RULES = [
@@ -99,3 +101,29 @@ def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
 def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words or more that occur, nearly unchanged, in an earlier document too."""
     return passages.repeated_passages(read(spark, folder, "documents"))
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that each document adds to a mix of half as many words again as there are, its sources weighted 5, 2, 1, 5, ... by name."""
+    docs = read(spark, folder, "documents").select("doc_id", "source", mixing.word_count("text").alias("size"))
+    weight = F.array(F.lit(5), F.lit(2), F.lit(1))[(F.col("number") % 3).cast("int")]
+    weights = mixing.numbered(docs, "source").select("source", weight.alias("weight"))
+    return mixing.mix(staged(docs, "document-sizes"), weights, share=1.5).select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def near_misses(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth vector and its five best matches, the three best vectors of other labels that score half to 95 % of the match.
+
+    Every seventh vector counts under the next label, as if it had been labelled wrongly.
+    """
+    relabelled = F.when(F.col("vec_id") % 7 == 0, (F.col("label").cast("bigint") + 1) % 10).otherwise(F.col("label"))
+    vectors = read(spark, folder, "embeddings").withColumn("label", relabelled)
+    return hard_negatives.hard_negatives(vectors, F.col("vec_id") % 50 == 0).select(
+        "anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score"
+    )
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster all embeddings of 64 components around 16 centroids."""
+    found = clustering.cluster(read(spark, folder, "embeddings"))
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", clustering.digest("centroid").alias("centroid_sha256"))
