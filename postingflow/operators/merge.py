@@ -21,13 +21,11 @@ JOB_COLUMNS = schemas.JOB_COLUMNS
 # --- job table --------------------------------------------------------------
 
 
-def job_upsert(stored_job: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """The job table after applying typed new rows.
+def updated_jobs(stored_job: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """``job_key`` and the job row of every key with new rows.
 
-    Stored rows whose job_key gets no new row stay as they are (repeats
-    included).  Every job_key with new rows gets one row, with the columns of
-    its last new row by arrival order; job_id keeps the spelling of the
-    earliest stored row of that key, when there is one.
+    The row has the columns of its last new row by arrival order; job_id keeps
+    the spelling of the earliest stored row of that key, when there is one.
     """
     last = (
         new_rows.withColumn("job_key", C.job_key("job_id"))
@@ -35,20 +33,29 @@ def job_upsert(stored_job: DataFrame, new_rows: DataFrame) -> DataFrame:
         .agg(F.max_by(F.struct(*JOB_COLUMNS), seq()).alias("r"))
         .select("job_key", "r.*")
     )
-    stored = stored_job.withColumn("job_key", C.job_key("job_id"))
-    kept = stored.join(last.select("job_key"), "job_key", "left_anti")
     spelling = (
-        stored.select("job_key", "job_id", "last_updated")
+        stored_job.select(C.job_key("job_id").alias("job_key"), "job_id", "last_updated")
         .join(last.select("job_key"), "job_key", "left_semi")
         .groupBy("job_key")
         .agg(F.min_by("job_id", F.struct("last_updated", "job_id")).alias("stored_id"))
     )
-    updated = last.join(spelling, "job_key", "left").withColumn(
-        "job_id", F.coalesce("stored_id", "job_id")
-    )
+    return last.join(spelling, "job_key", "left").withColumn("job_id", F.coalesce("stored_id", "job_id")).select("job_key", *JOB_COLUMNS)
+
+
+def with_updates(stored_job: DataFrame, updated: DataFrame) -> DataFrame:
+    """The job table with ``updated_jobs`` in place of all stored rows of their keys."""
+    kept = stored_job.withColumn("job_key", C.job_key("job_id")).join(updated.select("job_key"), "job_key", "left_anti")
     return kept.select(*JOB_COLUMNS).unionByName(updated.select(*JOB_COLUMNS))
 
 
+def job_upsert(stored_job: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """The job table after applying typed new rows.
+
+    Stored rows whose job_key gets no new row stay as they are, repeats included.
+    """
+    return with_updates(stored_job, updated_jobs(stored_job, new_rows))
+
+
 def new_job_postings(postings: DataFrame, stored_job: DataFrame) -> DataFrame:
     """The first storable posting of each job whose key is not stored yet.
 
@@ -115,22 +122,31 @@ def distinct_labels(postings: DataFrame) -> DataFrame:
     )
 
 
-def dimension_upsert(dimension_label: DataFrame, labels: DataFrame) -> DataFrame:
-    """Existing labels keep their ids; new classes get max id + rank by first sighting.
+def new_labels(dimension_label: DataFrame, labels: DataFrame, last_ids: DataFrame | None = None) -> DataFrame:
+    """Labels that no stored one equals, with the next ids of their dimension by first sighting.
 
-    The ranking window sees only the new distinct label classes of a
-    dimension, a handful per batch, never the postings.
+    Ids start above the largest stored one, and above ``last_id`` of the
+    dimension where ``last_ids`` has it, so the id of a label that was removed
+    is not used again.  The ranking window sees only the new distinct label
+    classes of a dimension, a handful per batch, never the postings.
     """
     existing = dimension_label.select("dimension", C.collated("label").alias("k")).distinct()
     new = labels.join(existing, ["dimension", "k"], "left_anti")
-    max_ids = dimension_label.groupBy("dimension").agg(F.max("label_id").alias("max_id"))
+    used = dimension_label.select("dimension", "label_id")
+    if last_ids is not None:
+        used = used.unionByName(last_ids.select("dimension", F.col("last_id").alias("label_id")))
+    max_ids = used.groupBy("dimension").agg(F.max("label_id").alias("max_id"))
     rank = F.row_number().over(Window.partitionBy("dimension").orderBy("first_seen", "label"))
-    new_rows = new.join(max_ids, "dimension", "left").select(
+    return new.join(max_ids, "dimension", "left").select(
         "dimension",
         (F.coalesce("max_id", F.lit(0)) + rank).cast("long").alias("label_id"),
         F.col("label").cast("string").alias("label"),
     )
-    return dimension_label.unionByName(new_rows)
+
+
+def dimension_upsert(dimension_label: DataFrame, labels: DataFrame) -> DataFrame:
+    """Existing labels keep their ids; new classes get the next ones."""
+    return dimension_label.unionByName(new_labels(dimension_label, labels))
 
 
 def label_ids(dimension_label: DataFrame) -> DataFrame:

@@ -14,9 +14,12 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from postingflow.plans.changes import ChangeStore, Table
 from postingflow.plans.store import read_if_there
 from postingflow import schemas
+from postingflow.functions import columns as C
 from postingflow.operators import extract as E
 from postingflow.operators import frontier as FR
 from postingflow.operators import merge as M
@@ -34,8 +37,10 @@ class Ingest:
     postings: DataFrame  # good cards joined to their detail fields, gated
     storable: DataFrame
     new_rows: DataFrame  # typed job rows of storable postings
+    updated: DataFrame  # one row for each job_key of new_rows, as stored afterwards
     job: DataFrame
     labels: DataFrame
+    new_labels: DataFrame
     dimension_label: DataFrame
     new_links: DataFrame
     job_link: DataFrame
@@ -189,9 +194,10 @@ def plan_ingest(
     pending = FR.pending_cards(ok, captured)
 
     new_rows = Q.job_projection(storable, as_of)
-    job = M.job_upsert(stored_job, new_rows)
+    updated = M.updated_jobs(stored_job, new_rows)
     labels = M.distinct_labels(storable)
-    dims = M.dimension_upsert(tables["dimension_label"], labels)
+    new_labels = M.new_labels(tables["dimension_label"], labels, tables.get("last_label_id"))
+    dims = tables["dimension_label"].unionByName(new_labels)
     firsts = M.new_job_postings(storable, stored_job)
     links = M.new_links(firsts, dims, tables["job_link"])
     job_link = tables["job_link"].unionByName(links)
@@ -204,8 +210,10 @@ def plan_ingest(
         postings=postings,
         storable=storable,
         new_rows=new_rows,
-        job=job,
+        updated=updated,
+        job=M.with_updates(stored_job, updated),
         labels=labels,
+        new_labels=new_labels,
         dimension_label=dims,
         new_links=links,
         job_link=job_link,
@@ -214,7 +222,57 @@ def plan_ingest(
     )
 
 
-# --- writing ----------------------------------------------------------------
+# --- a store that takes changes -----------------------------------------------
+
+JOB_BUCKETS = 16
+
+
+def store_tables(buckets: int = JOB_BUCKETS) -> dict[str, Table]:
+    """The store's tables: jobs in hash buckets of their key, labels and links by dimension."""
+    keyed = StructType([*schemas.JOB.fields, StructField("job_key", StringType())])
+    last_id = StructType([StructField("dimension", StringType()), StructField("last_id", LongType())])
+    return {
+        "stored_job": Table(keyed, ("job_key",), buckets, key=("job_key",), layers=1),
+        "dimension_label": Table(schemas.DIMENSION_LABEL, ("dimension",), 0),
+        "last_label_id": Table(last_id, ("dimension",), 1, key=("dimension",)),
+        "job_link": Table(schemas.JOB_LINK, ("dimension",), 0),
+        "rejects": Table(schemas.REJECTS, ("stage",), 0),
+    }
+
+
+def last_label_ids(labels: DataFrame) -> DataFrame:
+    return labels.groupBy("dimension").agg(F.max("label_id").alias("last_id"))
+
+
+def open_store(spark: SparkSession, path: str, tables: dict[str, DataFrame], buckets: int = JOB_BUCKETS) -> ChangeStore:
+    """The store under ``path``; a new one starts with the given job table, labels and links."""
+    store = ChangeStore(spark, path, store_tables(buckets))
+    first = {name: tables[name] for name in ("stored_job", "dimension_label", "job_link") if name in tables}
+    if "stored_job" in first:
+        first["stored_job"] = first["stored_job"].withColumn("job_key", C.job_key("job_id"))
+    if "dimension_label" in first:
+        first["last_label_id"] = last_label_ids(first["dimension_label"])
+    store.commit("start", first)
+    return store
+
+
+def commit_ingest(store: ChangeStore, result: Ingest, batch: str, names: tuple[str, ...] | None = None) -> bool:
+    """Store what an ingest changed, in one commit: its job rows, new labels, new links and rejects.
+
+    ``names`` limits this to some of the tables.  Repeating a committed batch
+    adds nothing.
+    """
+    if batch in store.batches:
+        return False
+    labels = result.new_labels.checkpoint() if names is None or "dimension_label" in names else result.new_labels
+    changes = {
+        "stored_job": result.updated, "dimension_label": labels, "last_label_id": last_label_ids(labels),
+        "job_link": result.new_links, "rejects": result.rejects,
+    }
+    return store.commit(batch, {n: changes[n] for n in names or changes})
+
+
+# --- whole tables per batch ------------------------------------------------------
 
 OUTPUT_TABLES = (
     "job",

@@ -48,6 +48,14 @@ def _ingest(spark, root, skip_known=True, **kw) -> I.Ingest:
     return I.plan_ingest(tables, default_as_of(tables), skip_known=skip_known, **kw)
 
 
+def _ingested(spark, root, names: tuple[str, ...], skip_known=True):
+    """The store after one ingest over all captures, which wrote its changes to the named tables."""
+    tables = T.load_all(spark, root, INGEST_TABLES)
+    store = I.open_store(spark, scratch_path(spark, "ingest"), {n: tables[n] for n in names if n in tables})
+    I.commit_ingest(store, I.plan_ingest(tables, default_as_of(tables), skip_known=skip_known), "1", names)
+    return store
+
+
 def _selected(spark, root, **kw) -> I.Cards:
     return I.select_cards(T.load_all(spark, root, ("listing_pages", "crawl_runs", "stored_job")), **kw)
 
@@ -249,15 +257,19 @@ def stored_tables_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def posting_ingest(spark: SparkSession, root: str) -> DataFrame:
-    return _ingest(spark, root).job.select(*schemas.JOB_COLUMNS)
+    """Ingest all captures into the store, with labels, links and rejects; the job table afterwards."""
+    names = ("stored_job", "dimension_label", "last_label_id", "job_link", "rejects")
+    return _ingested(spark, root, names).read("stored_job").select(*schemas.JOB_COLUMNS)
 
 
 def job_upsert(spark: SparkSession, root: str) -> DataFrame:
-    return _ingest(spark, root, skip_known=False).job.select(*schemas.JOB_COLUMNS)
+    """Refresh the stored job table from all captures, known jobs included."""
+    return _ingested(spark, root, ("stored_job",), skip_known=False).read("stored_job").select(*schemas.JOB_COLUMNS)
 
 
 def reject_sink(spark: SparkSession, root: str) -> DataFrame:
-    return _ingest(spark, root).rejects.select("url", "job_id", "stage", "reason", "field")
+    """What an ingest stored in its rejects table."""
+    return _ingested(spark, root, ("rejects",)).added("rejects", "1").select("url", "job_id", "stage", "reason", "field")
 
 
 def reject_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -271,11 +283,14 @@ def distinct_labels(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dimension_upsert(spark: SparkSession, root: str) -> DataFrame:
-    return _ingest(spark, root).dimension_label.select("dimension", "label_id", "label")
+    """The stored labels after an ingest appended those that it saw first."""
+    return _ingested(spark, root, ("dimension_label", "last_label_id")).read("dimension_label")
 
 
 def _links(spark, root, dimension):
-    return M.link_table(_ingest(spark, root).new_links, dimension)
+    """Links of one dimension that an ingest appended, in one commit with the labels they need."""
+    store = _ingested(spark, root, ("dimension_label", "last_label_id", "job_link"))
+    return M.link_table(store.added("job_link", "1"), dimension)
 
 
 def link_categories(spark: SparkSession, root: str) -> DataFrame:
