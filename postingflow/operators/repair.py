@@ -100,6 +100,7 @@ def repair_plan(
     detail_pages: DataFrame,
     industry_id: int = 1,
     dl_position: int = 3,
+    last_id: int = 0,
 ) -> DataFrame:
     """Per suspect job: the old id and the industry it should move to.
 
@@ -107,8 +108,9 @@ def repair_plan(
     the target label exists.  The page is the latest capture with html among
     the job's stored URLs.  A label equal (under the collation) to an
     existing one takes its smallest id and stored spelling; otherwise equal
-    new labels share one fresh id above every existing industry id.  With no
-    page or no industry on it, both new columns are null.
+    new labels share one fresh id above every existing industry id and above
+    ``last_id``, the last one ever given.  With no page or no industry on it,
+    both new columns are null.
     """
     ind = industry_labels(dimension_label)
     target = ind.where(F.col("label_id") == F.lit(industry_id)).select("label_id").distinct()
@@ -140,7 +142,7 @@ def repair_plan(
              F.min("page_fetched_at").alias("first_at"))
     )
     # One scalar: the largest industry id, above which fresh ids start.
-    max_id = ind.agg(F.max("label_id")).first()[0] or 0
+    max_id = max(ind.agg(F.max("label_id")).first()[0] or 0, last_id)
     fresh = fresh.select(
         "k",
         "fresh_label",
@@ -156,22 +158,22 @@ def repair_plan(
 
 
 def apply_repair(plan: DataFrame, job_link: DataFrame, dimension_label: DataFrame):
-    """Rewritten links, the industry labels to append, and rejects.
+    """The industry links afterwards, the industry labels to append, and rejects.
 
     Moved links replace their old pair; a moved pair that already exists is
     merged into it.  Suspects without a usable page keep their old link and
     get a reject row.
     """
+    industry = job_link.where(F.col("dimension") == "industry").select("job_id", "dimension", "label_id")
     moves = plan.where(F.col("new_industry_id").isNotNull())
-    moved_keys = moves.select("job_id", F.lit("industry").alias("dimension"), F.col("old_industry_id").alias("label_id"))
-    untouched = job_link.join(moved_keys, ["job_id", "dimension", "label_id"], "left_anti")
-    new_pairs = moves.select("job_id", F.lit("industry").alias("dimension"), F.col("new_industry_id").alias("label_id")).distinct()
-    links = untouched.unionByName(new_pairs.join(untouched, ["job_id", "dimension", "label_id"], "left_anti"))
-    existing = dimension_label.where(F.col("dimension") == "industry").select("label_id")
+    pair = ["job_id", "label_id"]
+    untouched = industry.join(moves.select("job_id", F.col("old_industry_id").alias("label_id")), pair, "left_anti")
+    moved = moves.select("job_id", F.lit("industry").alias("dimension"), F.col("new_industry_id").alias("label_id")).distinct()
+    links = untouched.select("job_id", "dimension", "label_id").unionByName(moved.join(untouched, pair, "left_anti"))
     new_labels = (
         moves.select(F.lit("industry").alias("dimension"), F.col("new_industry_id").alias("label_id"), F.col("new_label").alias("label"))
         .distinct()
-        .join(existing, "label_id", "left_anti")
+        .join(industry_labels(dimension_label).select("label_id"), "label_id", "left_anti")
     )
     rejects = plan.where(F.col("new_industry_id").isNull()).select(
         F.lit(None).cast("string").alias("url"),
@@ -180,4 +182,4 @@ def apply_repair(plan: DataFrame, job_link: DataFrame, dimension_label: DataFram
         F.lit("missing_field").alias("reason"),
         F.lit("industry").alias("field"),
     )
-    return links, dimension_label.unionByName(new_labels), rejects
+    return links, new_labels, rejects

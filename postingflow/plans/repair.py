@@ -1,44 +1,36 @@
-"""The industry repair as a job that writes its result.
+"""The industry repair as a job that changes a store.
 
 Suspect links are moved to the industry read again from each job's latest
 captured page; labels that did not exist are appended; suspects without a
-usable page keep their link and get a reject row.  The job table and
-existing labels are left as they are.  All outputs of one repair are written
-into the batch's own folder and committed together, so a rerun of a
-committed repair adds nothing.
+usable page keep their link and get a reject row.  All of this is one commit.
+It rewrites the industry partition of the links alone: the job table, existing
+labels and the links of other dimensions keep their files.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from postingflow.operators import repair as R
-from postingflow.plans.ingest import write_batch
-
-
-def plan_repair(tables: dict[str, DataFrame], industry_id: int = 1, dl_position: int = 3, stage: bool = False):
-    """(plan rows, rewritten job_link, dimension_label with new labels, rejects)."""
-    plan = R.repair_plan(
-        tables["stored_job"], tables["job_link"], tables["dimension_label"], tables["detail_pages"],
-        industry_id, dl_position,
+from postingflow.plans import ingest as I
+from postingflow.plans.changes import ChangeStore
+
+
+def repair_store(store: ChangeStore, stored_job: DataFrame, detail_pages: DataFrame, batch: str,
+                 industry_id: int = 1, dl_position: int = 3) -> DataFrame | None:
+    """Repair the links filed under an industry; what became of each suspect, or None if the batch was committed before.
+
+    ``store`` is one of ``plans.ingest.open_store``.
+    """
+    if batch in store.batches:
+        return None
+    links, labels = store.read("job_link"), store.read("dimension_label")
+    last = store.read("last_label_id").where("dimension = 'industry'").agg(F.max("last_id")).first()[0] or 0
+    plan = R.repair_plan(stored_job, links, labels, detail_pages, industry_id, dl_position, last).checkpoint()
+    moved, new_labels, rejects = R.apply_repair(plan, links, labels)
+    store.commit(
+        batch, {"dimension_label": new_labels, "last_label_id": I.last_label_ids(new_labels), "rejects": rejects},
+        rewritten={"job_link": moved},
     )
-    if stage:
-        plan = plan.checkpoint()
-    links, dims, rejects = R.apply_repair(plan, tables["job_link"], tables["dimension_label"])
-    return plan, links, dims, rejects
-
-
-def write_repair(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str, batch_id,
-                 industry_id: int = 1, dl_position: int = 3) -> bool:
-    """Run the repair and write job_link, dimension_label, the industry tables and rejects."""
-    _, links, dims, rejects = plan_repair(tables, industry_id, dl_position, stage=True)
-    frames = {
-        "dimension_label": dims,
-        "industry": dims.where(F.col("dimension") == "industry").select(F.col("label_id").alias("industry_id"), "label"),
-        "job_link": links,
-        "assoc_job_industry": links.where(F.col("dimension") == "industry").select(
-            "job_id", F.col("label_id").alias("industry_id")
-        ),
-        "rejects": rejects,
-    }
-    return write_batch(spark, frames, f"{out_dir}/batch={batch_id}", batch_id)
+    return plan

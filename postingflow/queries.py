@@ -21,6 +21,7 @@ from postingflow.operators import quality as Q
 from postingflow.operators import records as RE
 from postingflow.operators import repair as R
 from postingflow.plans import ingest as I
+from postingflow.plans.repair import repair_store
 from postingflow.session import scratch_path
 from postingflow.sources import tables as T
 
@@ -384,8 +385,10 @@ def industry_reextract(spark: SparkSession, root: str) -> DataFrame:
 
 
 def industry_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Move links that are wrongly filed under industry 1 in the store; what became of each suspect."""
     job, links, dims, dp = _t(spark, root, "stored_job", "job_link", "dimension_label", "detail_pages")
-    return R.repair_plan(job, links, dims, dp, 1, 3)
+    store = I.open_store(spark, scratch_path(spark, "repair"), {"job_link": links, "dimension_label": dims})
+    return repair_store(store, job, dp, "repair", 1, 3)
 
 
 def keyed_update(spark: SparkSession, root: str) -> DataFrame:

@@ -3,9 +3,8 @@
 import datetime as dt
 import tempfile
 
-from pyspark.sql import functions as F
-
 from postingflow import schemas
+from postingflow.plans import ingest as I
 from postingflow.plans import repair as P
 from tests.pages import T0, detail_page
 
@@ -47,9 +46,17 @@ def tables(spark):
     }
 
 
-def test_repair_moves_planted_links(spark):
+def repaired(spark, **kw):
     t = tables(spark)
-    plan, links, dims, rejects = P.plan_repair(t)
+    store = I.open_store(spark, tempfile.mkdtemp(prefix="pf-repair-test-"), {n: t[n] for n in ("job_link", "dimension_label")})
+    before = list(store.listed)
+    plan = P.repair_store(store, t["stored_job"], t["detail_pages"], "repair", **kw)
+    assert P.repair_store(store, t["stored_job"], t["detail_pages"], "repair", **kw) is None
+    return plan, store, before
+
+
+def test_repair_moves_planted_links(spark):
+    plan, store, before = repaired(spark)
     got = {r["job_id"]: (r["new_label"], r["new_industry_id"]) for r in plan.collect()}
     assert got == {
         "JOB-1": ("Logistics", 5),
@@ -57,25 +64,20 @@ def test_repair_moves_planted_links(spark):
         "JOB-3": (None, None),
         "JOB-4": ("Logistics", 5),
     }
+    links = store.read("job_link")
     ind = sorted((r["job_id"], r["label_id"]) for r in links.where("dimension = 'industry'").collect())
     assert ind == [("JOB-1", 5), ("JOB-2", 10), ("JOB-3", 1), ("JOB-4", 5), ("JOB-5", 9)]
     assert links.where("dimension = 'location'").count() == 1
-    assert sorted((r["label_id"], r["label"]) for r in dims.where("dimension = 'industry'").collect()) == [
+    assert sorted((r["label_id"], r["label"]) for r in store.read("dimension_label").where("dimension = 'industry'").collect()) == [
         (1, "Accommodation and Food Services"), (5, "Logistics"), (9, "Mining"), (10, "Bakery"),
     ]
-    assert [(r["job_id"], r["stage"]) for r in rejects.collect()] == [("JOB-3", "repair")]
+    assert [(r["job_id"], r["stage"]) for r in store.added("rejects", "repair").collect()] == [("JOB-3", "repair")]
+    # Only the industry links were written anew.
+    kept = [e for e in before if e in store.listed]
+    assert ("job_link", "location") in {e[:2] for e in kept} and ("job_link", "industry") not in {e[:2] for e in kept}
 
 
 def test_repair_dl_position_reads_categories(spark):
-    plan, _, _, _ = P.plan_repair(tables(spark), dl_position=2)
+    plan, _, _ = repaired(spark, dl_position=2)
     got = {r["job_id"]: r["new_label"] for r in plan.collect()}
     assert got["JOB-1"] == "Engineering"
-
-
-def test_write_repair_commits_once(spark):
-    t = tables(spark)
-    out = tempfile.mkdtemp(prefix="pf-repair-test-")
-    assert P.write_repair(spark, t, out, 1)
-    assert not P.write_repair(spark, t, out, 1)
-    links = spark.read.parquet(f"{out}/batch=1/assoc_job_industry")
-    assert links.count() == 5 and links.where(F.col("industry_id") == 1).count() == 1
