@@ -20,6 +20,9 @@ from postingflow.session import ship_package
 
 BASE_URL = "https://jobs.example.com"
 
+#: A file is read by about one task for so many bytes.
+SPLIT_BYTES = 128 << 20
+
 STR = StringType()
 STRS = ArrayType(StringType())
 
@@ -146,13 +149,23 @@ def card_parts(pages: DataFrame) -> DataFrame:
     return _arrow_map(pages, fields, _card_parts, explode=True)
 
 
+def on_all_cores(pages: DataFrame) -> DataFrame:
+    """``pages`` dealt over all cores if their files are too small to be read by as many tasks.
+
+    Parsing takes far longer than moving so few pages; larger tables stay as they are read.
+    """
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    size = int(str(pages._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))  # from the file sizes, without a job
+    return pages.repartition(cores) if size < cores * SPLIT_BYTES else pages
+
+
 def distinct_parsed(pages: DataFrame, parse) -> DataFrame:
     """``parse(pages)`` with the rows of repeated captures once.
 
     Captures are told apart by a digest of their page, in column ``capture``,
-    after the parse: the pages themselves are never shuffled.
+    after the parse: pages of large tables are never shuffled.
     """
-    captures = pages.where(F.col("html").isNotNull()).withColumn("capture", F.sha2("html", 256))
+    captures = on_all_cores(pages).where(F.col("html").isNotNull()).withColumn("capture", F.sha2("html", 256))
     return parse(captures).distinct()
 
 

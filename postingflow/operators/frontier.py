@@ -190,39 +190,50 @@ def pending_cards(cards: DataFrame, detail_pages: DataFrame) -> DataFrame:
     return cards.join(have, "url", "left_anti")
 
 
-def crawl_progress(crawl_runs: DataFrame, listing_pages: DataFrame, totals: DataFrame) -> DataFrame:
-    """Window, reported total, furthest captured page and pages still due per run.
+def page_words(listing_pages: DataFrame) -> DataFrame:
+    """Captured pages of each run as bits: bit ``page_no`` % 64 of ``pages`` in ``word`` ``page_no`` / 64.
 
-    Pages due are counted from the distinct captured pages inside the window,
-    without listing every page of the window.
+    Words of the same run and number merge by bitwise or.
     """
-    windows = run_windows(crawl_runs, totals)
-    captured = (
-        listing_pages.where(F.col("html").isNotNull())
-        .select("run_id", "page_no")
-        .join(windows.select("run_id", "window_start", "window_end"), "run_id")
-        .where(in_window())
-        .groupBy("run_id")
-        .agg(F.max("page_no").alias("current_page"), F.count_distinct("page_no").alias("captured"))
-    )
+    captured = listing_pages.where(F.col("html").isNotNull() & F.col("page_no").isNotNull())
+    bit = F.expr("shiftleft(1L, cast(pmod(page_no, 64) as int))")
+    return captured.groupBy("run_id", F.floor(F.col("page_no") / 64).cast("int").alias("word")).agg(F.bit_or(bit).alias("pages"))
+
+
+def merged_words(words: DataFrame) -> DataFrame:
+    return words.groupBy("run_id", "word").agg(F.bit_or("pages").alias("pages"))
+
+
+def progress(windows: DataFrame, words: DataFrame) -> DataFrame:
+    """Furthest captured page and pages still due of each run's window, from the runs' page bits."""
+    low = F.greatest(F.col("window_start") - F.col("word") * 64, F.lit(0))
+    high = F.least(F.coalesce(F.col("window_end") - F.col("word") * 64, F.lit(63)), F.lit(63))
+    inside = words.join(windows.select("run_id", "window_start", "window_end"), "run_id").withColumn("low", low).withColumn("high", high)
+    # Bits low to high are set in the mask.
+    mask = F.expr("shiftleft(-1L, low) & shiftrightunsigned(-1L, 63 - high)")
+    seen = inside.where("low <= 63 and high >= low").withColumn("seen", F.col("pages").bitwiseAND(mask)).where("seen <> 0")
+    furthest = F.col("word") * 64 + F.length(F.bin("seen")) - 1
+    captured = seen.groupBy("run_id").agg(F.max(furthest).alias("current_page"), F.sum(F.bit_count("seen")).alias("captured"))
     size = (F.col("window_end") - F.col("window_start") + 1).cast("long")
     due = F.when(F.col("window_end").isNotNull(), size - F.coalesce(F.col("captured"), F.lit(0)))
-    return (
-        windows.join(captured, "run_id", "left")
-        .select(
-            "run_id",
-            "start_page",
-            "stop_page",
-            F.col("total_pages").cast("int").alias("total_pages"),
-            "window_start",
-            "window_end",
-            F.col("current_page").cast("int").alias("current_page"),
-            due.alias("pages_due"),
-            F.coalesce(due == 0, F.lit(False)).alias("finished"),
-        )
+    return windows.join(captured, "run_id", "left").select(
+        "run_id",
+        "start_page",
+        "stop_page",
+        F.col("total_pages").cast("int").alias("total_pages"),
+        "window_start",
+        "window_end",
+        F.col("current_page").cast("int").alias("current_page"),
+        due.alias("pages_due"),
+        F.coalesce(due == 0, F.lit(False)).alias("finished"),
     )
 
 
+def crawl_progress(crawl_runs: DataFrame, listing_pages: DataFrame, totals: DataFrame) -> DataFrame:
+    """Window, reported total, furthest captured page and pages still due per run."""
+    return progress(run_windows(crawl_runs, totals), page_words(listing_pages))
+
+
 def missing_pages(crawl_runs: DataFrame, listing_pages: DataFrame, totals: DataFrame) -> DataFrame:
     """(run, page) pairs of each bounded window without a successful capture."""
     windows = run_windows(crawl_runs, totals).where(F.col("window_end").isNotNull())

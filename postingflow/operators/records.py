@@ -150,7 +150,9 @@ def restore_archive(
         )
     ).checkpoint()
     links = texts.join(label_ids(labels), ["dimension", "k"]).select("job_id", "dimension", "label_id").distinct()
-    return jobs, labels, job_link.select("job_id", "dimension", "label_id").unionByName(links)
+    # Links that the store held under the id of a job it did not have are not the inserted job's.
+    held = job_link.withColumn("job_key", C.job_key("job_id")).join(inserted.select("job_key"), "job_key", "left_anti")
+    return jobs, labels, held.select("job_id", "dimension", "label_id").unionByName(links)
 
 
 def industry_terms(
@@ -176,7 +178,7 @@ def industry_terms(
     others = F.lit(total) - F.col("members")
     elsewhere = F.col("everywhere") - F.col("jobs")
     whole = "decimal(18,0)"
-    scored = found.join(everywhere, "word").join(F.broadcast(members), "industry").select(
+    scored = found.join(everywhere, "word").join(bounded_broadcast(members), "industry").select(
         "industry", "word", "jobs",
         (F.col("jobs") / F.col("members")).alias("share"),
         F.when(others > 0, elsewhere / F.greatest(others, F.lit(1))).otherwise(F.lit(0.0)).alias("other_share"),

@@ -71,15 +71,17 @@ def read_table(spark: SparkSession, table_dir: str, schema: StructType) -> DataF
     return spark.read.schema(schema).parquet(*paths)
 
 
-def jdbc_round_trip(df: DataFrame, url: str, table: str, properties: dict | None = None) -> DataFrame:
+def jdbc_round_trip(df: DataFrame, url: str, table: str, properties: dict | None = None, tasks: int = 8) -> DataFrame:
     """Write a table to a relational database over JDBC and read it back.
 
     The write replaces the table, so running it twice gives the same rows.
-    Rows are written in parallel by the DataFrame's partitions; the read
-    comes back under the same column names, cast to the source types.
+    Every row is stored with a bucket number, ``bucket_no``, by which ``tasks``
+    tasks read the table back side by side.  The result has the same column
+    names and types as ``df``.
     """
     props = dict(properties or {})
-    df.write.mode("overwrite").jdbc(url, table, properties=props)
-    back = df.sparkSession.read.jdbc(url, table, properties=props)
+    bucket = F.pmod(F.xxhash64(*df.columns), F.lit(tasks)).cast("int")
+    df.withColumn("bucket_no", bucket).write.mode("overwrite").jdbc(url, table, properties=props)
+    back = df.sparkSession.read.jdbc(url, table, column="bucket_no", lowerBound=0, upperBound=tasks, numPartitions=tasks, properties=props)
     lower = {c.lower(): c for c in back.columns}
     return back.select(*[F.col(lower[f.name.lower()]).cast(f.dataType).alias(f.name) for f in df.schema.fields])

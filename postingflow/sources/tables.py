@@ -73,20 +73,21 @@ def listing_page_scan(listing_pages: DataFrame) -> tuple[DataFrame, DataFrame]:
 def detail_page_scan(detail_pages: DataFrame) -> DataFrame:
     """The current page of each posting URL: its latest capture with html.
 
-    Ties on fetched_at go to the greatest html.  This is a partial (map-side)
-    aggregation, so a URL captured again and again costs one row per map task
-    in the shuffle, not one row per capture.
+    Ties on fetched_at go to the greatest html.  The latest time of each URL is
+    found without the pages; then only the pages of those times are fetched,
+    in a join that does not sort them and that spreads a URL captured again and
+    again by its capture times.  Only pages that share their URL's latest time
+    with another are compared.
     """
-    latest = (
-        detail_pages.where(F.col("html").isNotNull())
-        .groupBy("url")
-        .agg(
-            F.max_by(
-                F.struct("run_id", "html", "fetched_at"), F.struct("fetched_at", "html")
-            ).alias("c")
-        )
-    )
-    return latest.select("url", "c.run_id", "c.html", "c.fetched_at")
+    usable = detail_pages.where(F.col("html").isNotNull()).select("url", "run_id", "html", "fetched_at")
+    times = usable.groupBy("url", "fetched_at").agg(F.count(F.lit(1)).alias("n"))
+    latest = times.groupBy("url").agg(F.max("fetched_at").alias("fetched_at"), F.max_by("n", "fetched_at").alias("n"))
+
+    def pages(which: str) -> DataFrame:
+        return usable.join(latest.where(which).hint("shuffle_hash"), ["url", "fetched_at"], "left_semi")
+
+    tied = pages("n > 1").groupBy("url").agg(F.max_by(F.struct("run_id", "html", "fetched_at"), "html").alias("c"))
+    return pages("n = 1").select("url", "run_id", "html", "fetched_at").unionByName(tied.select("url", "c.*"))
 
 
 def table_scan(spark: SparkSession, root: str) -> DataFrame:
