@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from postingflow import queries as Q
 from postingflow import schemas
+from postingflow.operators import extract
 from postingflow.operators import frontier as FR
 from postingflow.operators import quality
 from postingflow.operators import records as RE
@@ -228,9 +229,15 @@ def test_reports_read_only_the_columns_they_need(spark, tables_root):
     assert all("description" not in s and "requirements" not in s for s in re.findall(r"ReadSchema: struct<[^>]*>", physical))
 
 
-def test_pages_are_parsed_before_repeats_are_dropped(spark, tables_root):
-    plan = Q.detail_fields(spark, tables_root)._jdf.queryExecution().executedPlan().toString()
-    assert plan.index("Exchange") < plan.index("MapInArrow") and "Exchange" not in plan[plan.index("MapInArrow"):]
+def test_pages_are_parsed_before_repeats_are_dropped(spark, tables_root, monkeypatch):
+    def plan():
+        return Q.detail_fields(spark, tables_root)._jdf.queryExecution().executedPlan().toString()
+
+    # So small a table is dealt over the cores before it is parsed, but not by its pages.
+    before = plan()[plan().index("MapInArrow"):]
+    assert before.count("Exchange") == 1 and "RoundRobinPartitioning" in before
+    monkeypatch.setattr(extract, "SPLIT_BYTES", 0)  # now the table counts as large
+    assert plan().index("Exchange") < plan().index("MapInArrow") and "Exchange" not in plan()[plan().index("MapInArrow"):]
 
 
 def test_card_filters_drop_the_featured_posting_and_cards_without_locations(spark, tmp_path):
