@@ -52,3 +52,16 @@ def previous_in_order(df: DataFrame, key: list[str], order: list[str], values: l
             for c in carried
         ],
     )
+
+
+def numbered(df: DataFrame, order: list[str]) -> DataFrame:
+    """Add ``number``, counting rows from 1 in rising order, without bringing them into one task.
+
+    The rows are sorted by range; each takes its place in its slice plus the
+    sizes of the slices before.  ``order`` must make rows unique.
+    """
+    place = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    cut = df.orderBy(*order).withColumn("_slice", F.spark_partition_id()).withColumn("_place", place).checkpoint()
+    before = F.sum("count").over(Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1))
+    starts = cut.groupBy("_slice").count().select("_slice", F.coalesce(before, F.lit(0)).alias("_before"))  # one row a slice
+    return cut.join(starts, "_slice").withColumn("number", F.col("_before") + F.col("_place") + 1).drop("_slice", "_place", "_before")

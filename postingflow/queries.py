@@ -21,6 +21,7 @@ from postingflow.operators import quality as Q
 from postingflow.operators import records as RE
 from postingflow.operators import repair as R
 from postingflow.plans import ingest as I
+from postingflow.plans.employers import backfill_employers
 from postingflow.plans.repair import repair_store
 from postingflow.session import scratch_path
 from postingflow.sources import tables as T
@@ -451,6 +452,12 @@ def successive_ingests(spark: SparkSession, root: str, cuts: list[str] = CUTS) -
     return RE.posting_export(store["stored_job"], store["dimension_label"], store["job_link"])
 
 
+def employer_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """The employer of every stored job, from the latest page of its URL."""
+    job, dp = _t(spark, root, "stored_job", "detail_pages")
+    return backfill_employers(spark, job, dp, scratch_path(spark, "employers"), "1")
+
+
 def industry_terms(spark: SparkSession, root: str) -> DataFrame:
     """The twenty words that most set each industry's postings apart."""
     return RE.industry_terms(*_t(spark, root, "stored_job", "dimension_label", "job_link"))
