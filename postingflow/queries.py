@@ -21,6 +21,7 @@ from postingflow.operators import quality as Q
 from postingflow.operators import records as RE
 from postingflow.operators import repair as R
 from postingflow.plans import ingest as I
+from postingflow.plans import postings as P
 from postingflow.plans.employers import backfill_employers
 from postingflow.plans.repair import repair_store
 from postingflow.session import scratch_path
@@ -441,6 +442,23 @@ def archive_restore(spark: SparkSession, root: str) -> DataFrame:
     return RE.posting_export(*[I.read_committed(spark, out, name) for name in names])
 
 
+def posting_archive(spark: SparkSession, root: str, closed_before: str = "2015-04-01") -> DataFrame:
+    """The archive after moving all postings that closed before a date out of the store."""
+    names = ("stored_job", "dimension_label", "job_link", "archived_posting")
+    store = P.open_postings(spark, scratch_path(spark, "postings"), T.load_all(spark, root, names))
+    P.archive_closed(store, closed_before, f"closed before {closed_before}")
+    return store.read("archive").select(*RE.EXPORT_COLUMNS)
+
+
+def link_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The labels of all stored jobs after taking over what their last captures show."""
+    tables = T.load_all(spark, root, ("stored_job", "dimension_label", "job_link", "detail_pages", "listing_pages"))
+    store = P.open_postings(spark, scratch_path(spark, "postings"), tables)
+    P.refresh_links(store, tables["detail_pages"], tables["listing_pages"], "1")
+    records = RE.posting_export(*[store.read(name) for name in ("stored_job", "dimension_label", "job_link")])
+    return records.select("job_id", *RE.LISTS.values())
+
+
 CUTS = ["2015-04-01 00:00:00", "2015-07-01 00:00:00", "2015-10-01 00:00:00", "2016-01-01 00:00:00"]
 
 
