@@ -7,6 +7,8 @@ around exact piece hits are compared, with Myers' bit-parallel edit distance.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -44,10 +46,12 @@ def closest(item: str, text: str) -> tuple[int, int]:
 
 
 class Items:
-    """An automaton over the pieces of all items."""
+    """An automaton over the pieces of all items; items under ``least`` characters must occur unchanged, as whole words."""
 
-    def __init__(self, items: list[tuple[int, str]], edits: float) -> None:
-        self.items = {i: (plain(t), int(edits * len(plain(t)))) for i, t in items}
+    def __init__(self, items: list[tuple[int, str]], edits: float, least: int) -> None:
+        texts = {i: plain(t) for i, t in items}
+        self.least = least
+        self.items = {i: (t, int(edits * len(t)) if len(t) >= least else 0) for i, t in texts.items()}
         places: dict[str, list[tuple[int, int]]] = {}
         for i, (text, budget) in self.items.items():
             cuts = [len(text) * n // (budget + 1) for n in range(budget + 2)]
@@ -73,37 +77,66 @@ class Items:
                     continue
                 looked.add((i, start))
                 item, budget = self.items[i]
-                if text.startswith(item, max(0, start)):
+                if len(item) < self.least:
+                    if not (text[at : at + 2][1:].isalnum() or start and text[start - 1].isalnum()):
+                        found[i] = 0
+                elif text.startswith(item, max(0, start)):
                     found[i] = 0
                 elif (distance := closest(item, text[max(0, start - budget) : start + len(item) + budget])[0]) <= budget:
                     found[i] = distance
         return sorted(found.items())
 
 
+def passes(benchmark: DataFrame) -> Iterator[list[tuple[int, int, str]]]:
+    """The distinct items with a text, numbered, in groups of a size that can travel to every task."""
+    usable = benchmark.where(F.trim("text") != "").select("item_id", "text").distinct()
+    groups = 1 + (usable.agg(F.sum(F.length("text"))).first()[0] or 0) // ITEM_CHARACTERS
+    for n in range(groups):
+        part = usable.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(groups)) == n)
+        yield [(i, *r) for i, r in enumerate(sorted(map(tuple, part.collect()), key=str))]
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, edits: float = 0.08, least: int = 20) -> DataFrame:
-    """Which benchmark items occur in which documents: ``doc_id``, ``item_id``, ``distance``.
+    """Which benchmark items occur in which documents: ``doc_id``, ``item_id`` and the least ``distance``, one row each.
 
     An item counts as found if some part of the text is within ``edits``
     times its length of it; both are compared in lower case with white space
-    made even.  Items shorter than ``least`` characters, null ones included,
-    say nothing about a document and are left out.  Items are sent to the
-    tasks in groups of bounded size.
+    made even.  Items shorter than ``least`` characters must occur unchanged
+    and as whole words.  Null and empty items and documents match nothing;
+    rows that repeat a doc_id or item_id count as one document or item.
     """
-    usable = benchmark.where(F.length(F.trim("text")) >= least).select("item_id", "text")
-    passes = 1 + (usable.agg(F.sum(F.length("text"))).first()[0] or 0) // ITEM_CHARACTERS
     found = None
-    for n in range(passes):
-        part = usable.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == n)
-        rows = matches(docs, sorted({(i, r["item_id"], r["text"]) for i, r in enumerate(part.collect())}), edits)
+    for items in passes(benchmark):
+        rows = matches(docs, items, edits, least)
         found = rows if found is None else found.unionByName(rows)
-    return found.groupBy("doc_id", "item_id").agg(F.min("distance").alias("distance")) if passes > 1 else found
+    return found.groupBy("doc_id", "item_id").agg(F.min("distance").alias("distance"))
+
+
+def without_items(docs: DataFrame, benchmark: DataFrame, edits: float = 0.08, least: int = 20) -> DataFrame:
+    """``docs`` without the documents that ``contaminated`` finds, dropped as they are read."""
+    flag = "_leaked"
+    while flag in docs.columns:
+        flag += "_"
+
+    def marked(items: list[tuple[int, int, str]]):
+        shared = docs.sparkSession.sparkContext.broadcast(items)
+
+        def make():
+            search = Items([(n, text) for n, _, text in shared.value], edits, least).search
+            return lambda batch: [pa.array([bool(search(t.as_py() or "")) for t in batch.column("text")], pa.bool_())]
+
+        return make
+
+    for items in passes(benchmark):
+        docs = add_columns(docs, f"`{flag}` boolean", marked(items)).where(~F.col(flag)).drop(flag)
+    return docs
 
 
-def matches(docs: DataFrame, items: list[tuple[int, int, str]], edits: float) -> DataFrame:
+def matches(docs: DataFrame, items: list[tuple[int, int, str]], edits: float, least: int) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(items)
 
     def make():
-        search = Items([(n, text) for n, _, text in shared.value], edits).search
+        search = Items([(n, text) for n, _, text in shared.value], edits, least).search
         name = {n: item for n, item, _ in shared.value}
 
         def run(batch: pa.RecordBatch) -> list:

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postingflow.llm.arrow import add_columns
@@ -28,36 +28,52 @@ class LanguageModel:
     samples: dict[str, bytes]
 
 
+def filled(texts: list[bytes], size: int) -> bytes:
+    """A dictionary to which all texts give equal parts, and the longer ones what short ones leave."""
+    parts, room = [], size
+    for i, text in enumerate(sorted(texts, key=lambda t: (len(t), t))):
+        parts.append(text[: max(0, room // (len(texts) - i) - 1)])
+        room -= len(parts[-1]) + 1
+    return b"\n".join(parts)
+
+
 def fit(labelled: DataFrame, sample_docs: int = 300, dictionary_bytes: int = 64 * 1024) -> LanguageModel:
     """Learn from rows with a ``text`` and a ``lang``; both must be non-null to count.
 
     About ``sample_docs`` documents per language are drawn by a hash of
-    ``doc_id``, each gives an equal share of the ``dictionary_bytes``.  All
-    rows are counted first, so the draw is even over the whole table.
+    ``doc_id``.  Each gives a piece from a place drawn anywhere in its text, the
+    longer the fewer documents a language has, up to ``dictionary_bytes`` a
+    language.  All rows are counted first, so the draw is even over the table.
     """
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("dictionary")), 11) / F.lit(float(2**53))
-    known = labelled.where("text is not null and lang is not null")
-    counts = {r["lang"]: r["count"] for r in labelled.where("lang is not null").groupBy("lang").count().collect()}
+    def drawn(salt: str) -> Column:
+        return F.xxhash64("doc_id", F.lit(salt))
+
+    counts = {r["lang"]: r["count"] for r in labelled.where("text is not null and lang is not null").groupBy("lang").count().collect()}
     if not counts:
         return LanguageModel({})
-    share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, sample_docs / n))])
-    each = dictionary_bytes // sample_docs
-    rows = known.where(draw < share[F.col("lang")]).select("lang", "doc_id", F.lower(F.substring("text", 1, 4 * each)).alias("text")).collect()
+    chosen = {lang: min(sample_docs, n) for lang, n in counts.items()}
+    share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, chosen[lang] / n)])[F.col("lang")]
+    length = F.create_map(*[F.lit(x) for lang, n in chosen.items() for x in (lang, 4 * dictionary_bytes // n)])[F.col("lang")]
+    start = 1 + F.pmod(drawn("place"), F.greatest(F.length("text") - length, F.lit(0)) + 1)
+    rows = (
+        labelled.where("text is not null and lang is not null")
+        .where(F.shiftrightunsigned(drawn("dictionary"), 11) / F.lit(float(2**53)) < share)
+        .select("lang", F.lower(F.substr("text", start.cast("int"), length)).alias("text")).collect()
+    )
     samples: dict[str, list[bytes]] = {}
-    for r in sorted(rows, key=lambda r: (r["lang"], str(r["doc_id"]), r["text"])):
+    for r in sorted(rows):
         samples.setdefault(r["lang"], []).append(r["text"].encode())
-    return LanguageModel({
-        lang: b"\n".join(t[: max(each, dictionary_bytes // len(texts))] for t in texts)[-dictionary_bytes:] for lang, texts in samples.items()
-    })
+    return LanguageModel({lang: filled(texts, dictionary_bytes) for lang, texts in samples.items()})
 
 
-def identify(docs: DataFrame, model: LanguageModel, narrow: float = 0.005, text: str = "text") -> DataFrame:
-    """``docs`` with ``lang_pred``, ``lang_score`` (0 to 1) and ``lang_accepted``.
+def identify(docs: DataFrame, model: LanguageModel, narrow: float = 0.005, text: str = "text", prefix: str = "lang") -> DataFrame:
+    """``docs`` with ``lang_pred``, ``lang_score`` (0 to 1) and ``lang_accepted``, or under another prefix.
 
     The score grows with the margin: how much smaller the best output is
     than the second.  Documents with a margin below ``narrow`` are not accepted.
     A text that is null or has no letter is ``und``, scores 0 and is not
-    accepted; so is any text if the model knows no language.
+    accepted; so is any text if the model knows no language.  Of languages with
+    equally small outputs the first by name is given, and not accepted.
     """
     names = list(model.samples)
     shared = docs.sparkSession.sparkContext.broadcast(model.samples)
@@ -86,4 +102,4 @@ def identify(docs: DataFrame, model: LanguageModel, narrow: float = 0.005, text:
 
         return run
 
-    return add_columns(docs, "lang_pred string, lang_score double, lang_accepted boolean", make)
+    return add_columns(docs, f"{prefix}_pred string, {prefix}_score double, {prefix}_accepted boolean", make)

@@ -54,6 +54,15 @@ def test_languages_of_held_out_documents(spark):
     assert all(0 <= r.score <= 1 for r in rows)
 
 
+def test_dictionaries_take_pieces_from_all_over_the_texts(spark):
+    # Made up for the test: all texts begin alike and differ in language only after 3,000 characters.
+    words = {"aa": "lorem ipsum dolor sit amet ", "bb": "zwölf boxkämpfer jagen viktor quer "}
+    rows = [(i, "common opening words " * 150 + words[lang] * 2000, lang) for i, lang in enumerate(["aa", "bb"] * 20)]
+    model = language.fit(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"), sample_docs=20, dictionary_bytes=4096)
+    assert all(3500 < len(sample) <= 4096 for sample in model.samples.values())
+    assert b"lorem" in model.samples["aa"] and "zwölf".encode() in model.samples["bb"]
+
+
 def test_languages_of_odd_documents(spark, odd_documents):
     model = language.fit(odd_documents)
     rows = {r.doc_id: r for r in language.identify(odd_documents, model).collect()}

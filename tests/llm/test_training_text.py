@@ -95,10 +95,24 @@ def test_edited_items_are_found_and_others_left_alone(spark, odd_documents):
     docs = spark.createDataFrame([(1, "x " * 5000 + edited + " y"), (2, items[0][1][:40]), (3, None), (4, "the dog"), (5, items[0][1] * 2)], "doc_id bigint, text string")
     benchmark = spark.createDataFrame([*items, items[0]], "item_id bigint, text string")
     assert {(r.doc_id, r.item_id, r.distance) for r in contamination.contaminated(docs, benchmark).collect()} == {(1, 1, 3), (5, 1, 0)}
-    assert contamination.contaminated(odd_documents, benchmark).count() == 0
+    short = [tuple(r) for r in contamination.contaminated(odd_documents, benchmark).collect()]
+    assert sorted(short) == [(4, 5, 0), (5, 5, 0)]
     assert contamination.contaminated(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_items_and_several_passes(spark, monkeypatch):
+    items = [(1, "What is 2 + 2?"), (2, "The capital of this made-up country is Quondam."), (2, "The capital of this made-up land is Quondam."), (3, "art")]
+    texts = [(1, "what is  2 + 2?"), (2, "Somewhat is 2 + 2?"), (3, items[1][1]), (3, items[1][1]), (4, "A party starts."), (5, "Art!"), (6, None)]
+    docs, benchmark = spark.createDataFrame(texts, "doc_id bigint, text string"), spark.createDataFrame(items * 2, "item_id bigint, text string")
+    for characters in (contamination.ITEM_CHARACTERS, 20):
+        monkeypatch.setattr(contamination, "ITEM_CHARACTERS", characters)
+        found = [tuple(r) for r in contamination.contaminated(docs, benchmark).collect()]
+        assert sorted(found) == [(1, 1, 0), (3, 2, 0), (5, 3, 0)]
+        named = docs.withColumnRenamed("doc_id", "_leaked")
+        kept = contamination.without_items(named, benchmark)
+        assert kept.columns == named.columns and sorted(r[0] for r in kept.collect()) == [2, 4, 6]
+
+
 def test_leaks_include_every_exact_one(spark):
     docs = dict(spark.read.parquet(f"{DATA}/sf0.01/documents.parquet").select("doc_id", "text").collect())
     items = dict(spark.read.parquet(f"{DATA}/sf0.01/benchmark.parquet").select("item_id", "text").collect())
@@ -181,10 +195,19 @@ def test_pipeline(spark):
     out = corpus_pipeline.run(spark, f"{DATA}/sf0.001")
     docs = spark.read.parquet(f"{DATA}/sf0.001/documents.parquet")
     rows = out.collect()
-    assert out.columns == [*docs.columns, "token_ids"]
+    assert out.columns == [*docs.columns, "token_ids", "round_trip"] and all(r.round_trip for r in rows)
     assert 0.5 * docs.count() < len(rows) < docs.count() and len({r.doc_id for r in rows}) == len(rows)
 
 
+def test_near_duplicates_under_repeated_ids(spark):
+    draw = random.Random(8)
+    a, b, c, d = (" ".join("".join(draw.choices("abcdefgh", k=6)) for _ in range(200)) for _ in range(4))
+    # Made up for the test: id 2 stands for a copy and for a text of its own, id 3 for two rows that are equal.
+    docs = spark.createDataFrame([(1, a), (2, a), (2, b), (3, c), (3, c), (4, d), (5, d), (None, a)], "doc_id bigint, text string")
+    kept = corpus_pipeline.without_near_duplicates(spark, docs, "").collect()
+    assert sorted(((r.doc_id or 0), r.text) for r in kept) == sorted([(0, a), (1, a), (2, b), (3, c), (4, d)])
+
+
 def test_stages_with_odd_and_no_documents(spark, odd_documents):
     for docs in (odd_documents, odd_documents.limit(0)):
         for _, stage in corpus_pipeline.STAGES:
