@@ -1,6 +1,9 @@
 """Extraction from hand-built pages, including untidy HTML."""
 
 import datetime as dt
+from types import SimpleNamespace
+
+import pyarrow as pa
 
 from postingflow.functions import html as H
 from postingflow.operators import extract as E
@@ -121,3 +124,15 @@ def test_descendant_steps_from_many_and_nested_contexts():
         assert [g.order for g in got] == [w.order for w in want]
     texts = H.select(root, (H.desc("section"), H.desc("span"), H.TEXT))
     assert texts == ["x", "y", "v", "u"]
+
+
+def test_pages_of_a_large_batch_are_parsed_and_returned_a_few_at_a_time(spark):
+    schema = spark.createDataFrame([], "url string, html string").schema
+    pages = SimpleNamespace(columns=["url", "html"], schema=schema, sparkSession=spark, mapInArrow=lambda run, _: run)
+    parsed = []
+    run = E._arrow_map(pages, schema.fields[1:], lambda html: (parsed.append(html) or html,))
+    urls = [str(i) for i in range(2 * E.SLICE_ROWS + 1)]
+    out = run(iter([pa.RecordBatch.from_pydict({"url": urls, "html": urls})]))
+    first = next(out)
+    assert len(first) == len(parsed) == E.SLICE_ROWS
+    assert [r for b in (first, *out) for r in b.to_pylist()] == [{"url": u, "html": u} for u in urls]
