@@ -191,6 +191,29 @@ def test_every_copy_of_a_passage_in_one_document_is_found(spark):
     assert {(r.start_word, r.n_words) for r in passages.repeated_passages(docs).collect()} == {(0, 70), (370, 70)}
 
 
+def test_edited_copies_of_a_text_are_not_compared_each_with_each(spark, monkeypatch):
+    draw = random.Random(29)
+    text = [f"w{draw.randrange(10**6)}" for _ in range(200)]
+    rows = []
+    for i in range(60):  # made up for the test: every copy has words of its own, too close to each other for a passage between them
+        copy = [w if n < 20 or (n - 20) % 17 else f"own{i}x{n}" for n, w in enumerate(text)]
+        rows.append((i, " ".join(copy)))
+    compared, pairs = passages.compared, []
+    monkeypatch.setattr(passages, "compared", lambda docs, places, *how: pairs.append(places.count()) or compared(docs, places, *how))
+    assert passages.repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).count() == 0
+    assert sum(pairs) < 5 * len(rows)
+
+
+def test_similar_parts_share_a_stretch_that_gives_both_one_min_hash():
+    stretch, draw = passages.common_stretch(46, 0.8), random.Random(31)
+    assert stretch == 20
+    for _ in range(200):
+        common = [draw.getrandbits(64) for _ in range(stretch)]
+        sides = [np.array([*(draw.getrandbits(64) for _ in range(draw.randrange(60))), *common, draw.getrandbits(64)], np.uint64) for _ in range(2)]
+        a, b = (set(passages.min_hashes(side, 8, stretch, 46)[0].tolist()) for side in sides)
+        assert a & b
+
+
 def test_pipeline(spark):
     out = corpus_pipeline.run(spark, f"{DATA}/sf0.001")
     docs = spark.read.parquet(f"{DATA}/sf0.001/documents.parquet")
