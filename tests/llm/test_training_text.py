@@ -191,6 +191,14 @@ def test_every_copy_of_a_passage_in_one_document_is_found(spark):
     assert {(r.start_word, r.n_words) for r in passages.repeated_passages(docs).collect()} == {(0, 70), (370, 70)}
 
 
+def test_long_passage_is_found_in_one_piece_behind_a_document_with_a_part_of_it(spark):
+    draw = random.Random(37)
+    passage = [f"w{draw.randrange(10**6)}" for _ in range(600)]
+    docs = spark.createDataFrame([(1, " ".join(passage[200:300])), (2, " ".join(passage)), (3, " ".join(passage))], "doc_id bigint, text string")
+    found = {(r.doc_id, r.first_id, r.start_word, r.n_words) for r in passages.repeated_passages(docs).collect()}
+    assert found == {(2, 1, 200, 100), (3, 1, 200, 100), (3, 2, 0, 600)}
+
+
 def test_edited_copies_of_a_text_are_not_compared_each_with_each(spark, monkeypatch):
     draw = random.Random(29)
     text = [f"w{draw.randrange(10**6)}" for _ in range(200)]
