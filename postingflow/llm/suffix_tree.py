@@ -4,6 +4,10 @@ The tree's symbols are the frequent words, the end of a text and one symbol
 for all other words.  A state is a context of up to two symbols, kept only
 if the next symbols after it diverge from those after its longest kept
 suffix.  A word outside the alphabet is then told apart by its own frequency.
+
+The tree alone knows nothing of what follows a rarer word.  So every run of
+two or three words is counted too, however rare, in a table that grows with the
+corpus, and their shares are mixed into what the tree expects.
 """
 
 from __future__ import annotations
@@ -14,6 +18,7 @@ from itertools import count, repeat
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +28,11 @@ from postingflow.session import ship_package
 
 DEPTH = 2
 #: Least shares of all tokens for a word to be a symbol and for a context to be
-#: tested.  They bound the alphabet to 2,500 words and the tree to 8,000 states.
+#: tested.  They bound the alphabet to 2,500 words and the tree to 8,000 states;
+#: all other words and contexts have their counts in the table of word runs.
 SYMBOL_SHARE, CONTEXT_SHARE = 1 / 2500, 1 / 4000
+#: Bits of a word run's hash: of ten billion distinct runs, one in thirty thousand shares its hash with another.
+RUN_BITS = 48
 #: The token that ends a text, which no word can equal, and the symbols' fixed places.
 END = b"\n"
 OTHER, END_SYMBOL = 0, 1
@@ -34,12 +42,27 @@ BLOCK_BYTES = 16 * 1024 * 1024
 BLOCK_FILES = {"parquet.page.size.row.check.min": "1", "parquet.block.size": str(32 * 1024 * 1024)}
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """``numbers`` compressed, their first bytes together, then their second ones and so on."""
+    columns = numbers.view(np.uint8).reshape(len(numbers), numbers.itemsize).T
+    return len(numbers).to_bytes(8, "little") + pa.compress(columns.tobytes(), "zstd", asbytes=True)
+
+
+def unpacked(data: pa.Scalar, kind: type) -> np.ndarray:
+    data, size = data.as_buffer(), np.dtype(kind).itemsize
+    length = int.from_bytes(data.slice(0, 8).to_pybytes(), "little")
+    if not length:
+        return np.empty(0, kind)
+    columns = np.frombuffer(pa.decompress(data.slice(8), length * size, "zstd"), np.uint8).reshape(size, length)
+    return np.ascontiguousarray(columns.T).view(kind)[:, 0]
+
+
 def numbered(docs: DataFrame) -> DataFrame:
     """``docs`` (``doc_id``, boolean ``learn``, ``text``) split into words once, in blocks.
 
     Each block lists its distinct ``words``, END first, with their ``counts``
-    in the texts to learn from.  ``ids`` has all texts as places in that list,
-    32 bits each, every text followed by DEPTH ends; ``lengths`` are in words.
+    in the texts to learn from; ``listed`` has the same words packed.  ``ids`` has all texts as places in that list,
+    32 bits each and packed, every text followed by DEPTH ends; ``lengths`` are in words.
     """
     kind = next(f.dataType.simpleString() for f in docs.schema if f.name == "doc_id")
 
@@ -55,12 +78,13 @@ def numbered(docs: DataFrame) -> DataFrame:
             learned = [t for t, wanted in zip(texts, learn) if wanted]
             counts = np.bincount(np.concatenate([close[:0], *learned]), minlength=len(place))
             counts[0] = len(learned)
-            ids = np.concatenate([part for t in texts for part in (t, close)]).tobytes()
+            ids = packed(np.concatenate([part for t in texts for part in (t, close)]))
             return pa.RecordBatch.from_arrays([
                 pa.array([block], pa.int64()), pa.array([doc_ids], pa.list_(id_type)), pa.array([learn], pa.list_(pa.bool_())),
                 pa.array([lengths], pa.list_(pa.int32())), pa.array([ids], pa.binary()),
                 pa.array([list(place)], pa.list_(pa.binary())), pa.array([counts], pa.list_(pa.int64())),
-            ], names=["block", "doc_ids", "learn", "lengths", "ids", "words", "counts"])
+                pa.array([packed(np.frombuffer(b" ".join(place), np.uint8))], pa.binary()),
+            ], names=["block", "doc_ids", "learn", "lengths", "ids", "words", "counts", "listed"])
 
         for batch in batches:
             id_type = batch.column("doc_id").type
@@ -77,23 +101,27 @@ def numbered(docs: DataFrame) -> DataFrame:
             yield finished(id_type)
 
     return docs.select("doc_id", F.coalesce("learn", F.lit(False)).alias("learn"), "text").mapInArrow(
-        run, f"block bigint, doc_ids array<{kind}>, learn array<boolean>, lengths array<int>, ids binary, words array<binary>, counts array<bigint>"
+        run, f"block bigint, doc_ids array<{kind}>, learn array<boolean>, lengths array<int>, ids binary, words array<binary>, counts array<bigint>, listed binary"
     )
 
 
-def symbols_of(words: pa.Array, alphabet: dict[bytes, int]) -> np.ndarray:
+def words_of(listed: pa.Scalar) -> list[bytes]:
+    return unpacked(listed, np.uint8).tobytes().split(b" ")
+
+
+def symbols_of(words: list[bytes], alphabet: dict[bytes, int]) -> np.ndarray:
     """The symbol of each word of a block, whose first is END."""
-    found = np.fromiter(map(alphabet.get, words.to_pylist(), repeat(OTHER)), np.uint16, len(words))
+    found = np.fromiter(map(alphabet.get, words, repeat(OTHER)), np.uint16, len(words))
     found[0] = END_SYMBOL
     return found
 
 
-def symbol_row(ids: pa.Scalar, symbols: np.ndarray) -> np.ndarray:
+def symbol_row(ids: np.ndarray, symbols: np.ndarray) -> np.ndarray:
     """The symbols of a block's texts, after DEPTH ends.
 
     So the first contexts of a text hold nothing of the text before it.
     """
-    return np.concatenate([np.full(DEPTH, END_SYMBOL, np.uint16), symbols[np.frombuffer(ids.as_buffer(), np.int32)]])
+    return np.concatenate([np.full(DEPTH, END_SYMBOL, np.uint16), symbols[ids]])
 
 
 def is_token(lengths: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -167,8 +195,8 @@ def followers(blocks: DataFrame, alphabet: dict[bytes, int], size: int, tested:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(len(tested) * size, np.int64)
         for batch in batches:
-            for lengths, learn, ids, listed in zip(*(batch.column(n) for n in ("lengths", "learn", "ids", "words"))):
-                row = symbol_row(ids, symbols_of(listed.values, alphabet))
+            for lengths, learn, ids, listed in zip(*(batch.column(n) for n in ("lengths", "learn", "ids", "listed"))):
+                row = symbol_row(unpacked(ids, np.int32), symbols_of(words_of(listed), alphabet))
                 counted = is_token(lengths.values.to_numpy(), learn.values.to_numpy(zero_copy_only=False))
                 code, symbol = contexts(row, depth)[counted], row[DEPTH:][counted]
                 at = np.minimum(np.searchsorted(tested, code), len(tested) - 1)
@@ -177,7 +205,7 @@ def followers(blocks: DataFrame, alphabet: dict[bytes, int], size: int, tested:
         seen = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], names=["cell", "n"])
 
-    found = blocks.select("lengths", "learn", "ids", "words").mapInArrow(run, "cell bigint, n bigint")
+    found = blocks.select("lengths", "learn", "ids", "listed").mapInArrow(run, "cell bigint, n bigint")
     rows = found.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     out = np.zeros(len(tested) * size, np.int64)
     out[rows["cell"].to_numpy()] = rows["n"].to_numpy()
@@ -201,16 +229,69 @@ def fit_tree(blocks: DataFrame, alphabet: dict[bytes, int], single: np.ndarray)
     return tree
 
 
-def score_texts(docs: DataFrame) -> DataFrame:
+def word_runs(ids: np.ndarray, words: list[bytes], token: np.ndarray) -> np.ndarray:
+    """A hash of RUN_BITS of each token of a block with the word before it, then of each with the two before it, and so on to DEPTH."""
+    hashed = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+    row = np.concatenate([np.full(DEPTH, hashed[0]), hashed[ids]])
+    run, found = row[DEPTH:], []
+    for back in range(1, DEPTH + 1):
+        run = run * np.uint64(0x9E3779B97F4A7C15) + row[DEPTH - back : len(row) - back]
+        found.append(run[token] >> np.uint64(64 - RUN_BITS))
+    return np.concatenate(found)
+
+
+def counts_elsewhere(blocks: DataFrame) -> DataFrame:
+    """How often each block's distinct word runs occur in the texts to learn from of all other blocks.
+
+    The hashes are dealt by range into as many parts as there are blocks, so no
+    task holds more than about a block's worth.  Returns ``block``, ``part`` and
+    packed ``elsewhere``: in order of ``part`` they are in order of the hashes.
+    """
+    parts = max(1, blocks.count())
+    edges = np.arange(1, parts, dtype=np.uint64) * np.uint64((1 << RUN_BITS) // parts)
+
+    def count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, lengths, learn, ids, listed in zip(*batch.columns):
+                lengths = lengths.values.to_numpy()
+                token = is_token(lengths, np.ones(len(lengths), bool))
+                learned = np.repeat(learn.values.to_numpy(zero_copy_only=False), lengths + 1)
+                run = word_runs(unpacked(ids, np.int32), words_of(listed), token) << np.uint64(1) | np.tile(learned, DEPTH)
+                run.sort()
+                starts = np.flatnonzero(np.r_[True, run[1:] >> np.uint64(1) != run[:-1] >> np.uint64(1)])
+                counts = np.add.reduceat(run & np.uint64(1), starts).astype(np.uint32)
+                run = run[starts] >> np.uint64(1)
+                bounds = np.r_[0, np.searchsorted(run, edges), len(run)]
+                pieces = [(packed(np.diff(run[a:b], prepend=np.uint64(0))), packed(counts[a:b])) for a, b in zip(bounds, bounds[1:])]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.full(parts, block.as_py())), pa.array(np.arange(parts, dtype=np.int32)), *(pa.array(c, pa.binary()) for c in zip(*pieces)),
+                ], names=["block", "part", "steps", "counts"])
+
+    def add(rows: pa.Table) -> pa.Table:
+        runs, counts = [np.cumsum(unpacked(r, np.uint64)) for r in rows["steps"]], [unpacked(r, np.uint32) for r in rows["counts"]]
+        _, place = np.unique(np.concatenate(runs), return_inverse=True)
+        own = np.concatenate(counts)
+        elsewhere = np.bincount(place, own).astype(np.uint64)[place] - own
+        pieces = np.split(elsewhere, np.cumsum([len(r) for r in runs])[:-1])
+        return rows.select(["block", "part"]).append_column("elsewhere", pa.array(map(packed, pieces), pa.binary()))
+
+    counted = blocks.select("block", "lengths", "learn", "ids", "listed").mapInArrow(count_runs, "block bigint, part int, steps binary, counts binary")
+    return counted.groupBy("part").applyInArrow(add, "block bigint, part int, elsewhere binary")
+
+
+def score_texts(docs: DataFrame, weight: float = 0.1) -> DataFrame:
     """Score every text by a model learned from the rows whose boolean ``learn`` is true.
 
     Returns ``doc_id``, ``learn``, ``n_tokens``, ``n_known``, ``train_tokens``,
     ``base_score`` (words on their own, one added to each count) and ``score``
-    (the tree), both log10 probabilities of the text and its end.  A null text
+    (the tree and all word runs), both log10 probabilities of the text and its end.  A null text
     counts as empty: its only token is the end.  A null ``learn`` is false.
 
-    Word counts grow with the corpus, so no task holds them all: each block of
-    documents is sent the counts of its own words.
+    What followed the last word in the texts to learn from, and then what
+    followed the last two, takes ``weight`` of the probability that the tree gives.
+
+    Counts of words and of their runs grow with the corpus, so no task holds them
+    all: each block of documents is sent the counts of those that other blocks have too.
     """
     ship_package(docs.sparkSession)
     blocks = staged(numbered(docs), "numbered-texts", **BLOCK_FILES)
@@ -232,18 +313,29 @@ def score_texts(docs: DataFrame) -> DataFrame:
     among_others = np.log10(others + vocabulary - len(frequent) - (ends > 0) + 1)
     shared = docs.sparkSession.sparkContext.broadcast((alphabet, single, tree))
 
-    def score(block: pa.Table, rare: pa.Table) -> pa.Table:
+    def score(block: pa.Table, sent: pa.Table) -> pa.Table:
         alphabet, single, tree = shared.value
-        lengths, doc_ids, learn, listed = (block[n].combine_chunks()[0].values for n in ("lengths", "doc_ids", "learn", "words"))
+        rare, runs = sent.filter(sent["part"].is_null()), sent.filter(sent["part"].is_valid()).sort_by("part")
+        lengths, doc_ids, learn, counts = (block[n].combine_chunks()[0].values for n in ("lengths", "doc_ids", "learn", "counts"))
+        listed = words_of(block["listed"][0])
         symbols = symbols_of(listed, alphabet)
-        count_of = np.where(symbols == OTHER, 0, single[symbols])
+        count_of = np.where(symbols == OTHER, counts.to_numpy(), single[symbols])
         count_of[rare["place"].to_numpy()] = rare["n"].to_numpy()
         alone = np.log10(count_of + 1)
-        ids, lengths = np.frombuffer(block["ids"][0].as_buffer(), np.int32), lengths.to_numpy()
-        row = symbol_row(block["ids"][0], symbols)
+        ids, lengths = unpacked(block["ids"][0], np.int32), lengths.to_numpy()
+        row = symbol_row(ids, symbols)
         token = is_token(lengths, np.ones(len(lengths), bool))
         first = np.cumsum(lengths + DEPTH) - lengths - DEPTH
-        by_tree = tree.log10[tree.states(row), row[DEPTH:]] + np.where(symbols == OTHER, alone - among_others, 0)[ids]
+        chance = 10.0 ** (tree.log10[tree.states(row), row[DEPTH:]] + np.where(symbols == OTHER, alone - among_others, 0)[ids])
+        _, place = np.unique(word_runs(ids, listed, token), return_inverse=True)
+        learned = np.repeat(learn.to_numpy(zero_copy_only=False), lengths + 1)
+        totals = np.bincount(place, np.tile(learned, DEPTH)) + np.concatenate([unpacked(n, np.uint64) for n in runs["elsewhere"]])
+        seen = count_of[ids]
+        for run in np.split(place, DEPTH):
+            before = np.r_[ends, seen[:-1]]  # a text's first word follows ends only
+            seen = np.full(len(ids), ends)
+            seen[token] = totals[run]
+            chance = np.where(before > 0, (1 - weight) * chance + weight * seen / np.maximum(before, 1), chance)
         return pa.table({
             "doc_id": doc_ids,
             "learn": learn,
@@ -251,11 +343,12 @@ def score_texts(docs: DataFrame) -> DataFrame:
             "n_known": pa.array(np.add.reduceat((count_of > 0)[ids] & token, first, dtype=np.int64)),
             "train_tokens": pa.array(np.full(len(lengths), tokens), pa.int64()),
             "base_score": pa.array(np.add.reduceat((alone - own)[ids] * token, first)),
-            "score": pa.array(np.add.reduceat(by_tree * token, first)),
+            "score": pa.array(np.add.reduceat(np.log10(chance) * token, first)),
         })
 
-    asked = counts.where(~is_symbol).select(F.explode("places").alias("p"), "n").select("p.block", "p.place", "n")
+    asked = counts.where(~is_symbol & (F.size("places") > 1)).select(F.explode("places").alias("p"), "n").select("p.block", "p.place", "n")
+    asked = asked.unionByName(counts_elsewhere(blocks), allowMissingColumns=True)
     kind = next(f.dataType.simpleString() for f in docs.schema if f.name == "doc_id")
-    return blocks.drop("counts").groupBy("block").cogroup(asked.groupBy("block")).applyInArrow(
+    return blocks.drop("words").groupBy("block").cogroup(asked.groupBy("block")).applyInArrow(
         score, f"doc_id {kind}, learn boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
     )

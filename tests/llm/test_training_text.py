@@ -72,6 +72,48 @@ def test_next_words_of_a_context_have_probability_one(spark):
     assert suffix_tree.score_texts(docs.limit(0)).count() == 0
 
 
+def test_rare_words_are_contexts_too(spark):
+    pairs = [(i, f"left{i % 3000} right{i % 3000}", True) for i in range(6000)]
+    asked = [(-1, "left5 right5", False), (-2, "left5 right6", False), (-3, "other right5", False)]
+    rows = suffix_tree.score_texts(spark.createDataFrame(pairs + asked, "doc_id bigint, text string, learn boolean")).collect()
+    score = {r.doc_id: r.score for r in rows}
+    assert score[-1] > score[-2] + 2 and score[-1] > score[-3] + 2
+    assert math.isclose(score[-1], score[5], rel_tol=1e-9)
+
+
+def test_every_run_of_words_counts(spark):
+    draw = random.Random(5)
+    texts = [[f"w{int(3000 * draw.random() ** 2)}" for _ in range(draw.randrange(6))] for _ in range(4000)]
+    texts += [t[:2] + u[1:] for t, u in zip(texts[:200], texts[200:])]
+    docs = spark.createDataFrame([(i, " ".join(t), i < 4000) for i, t in enumerate(texts)], "doc_id bigint, text string, learn boolean").repartition(3)
+    seen = Counter()
+    for t in texts[:4000]:
+        padded = ["", "", *t, ""]
+        seen.update(tuple(padded[i - n : i + 1]) for i in range(2, len(padded)) for n in range(3))
+    single = {r[0]: n for r, n in seen.items() if len(r) == 1}
+    tokens, ends = sum(single.values()), single.pop("")
+    frequent = sorted(w for w, n in single.items() if n >= tokens / 2500)
+    others = tokens - ends - sum(single[w] for w in frequent)
+    assert 0 < len(frequent) < len(single) / 2
+    alphabet = {w.encode(): i for i, w in enumerate(frequent, 2)}
+    tree = suffix_tree.fit_tree(suffix_tree.numbered(docs), alphabet, np.array([others, ends, *(single[w] for w in frequent)]))
+    scored = {r.doc_id: r.score for r in suffix_tree.score_texts(docs).collect()}
+    assert len(scored) == len(texts)
+    for i in [*range(100), *range(4000, 4200)]:
+        padded = ["", "", *texts[i], ""]
+        row = np.array([alphabet.get(w.encode(), 0) if w else 1 for w in padded], np.uint16)
+        by_tree, score = tree.log10[tree.states(row), row[2:]], 0
+        for at, chance in enumerate(10.0 ** by_tree.astype(float), 2):
+            if row[at] == 0:
+                chance *= (single.get(padded[at], 0) + 1) / (others + len(single) - len(frequent) + 1)
+            for n in (1, 2):
+                before = ends if at == 2 else seen[tuple(padded[at - n : at])]
+                if before:
+                    chance = 0.9 * chance + 0.1 * seen[tuple(padded[at - n : at + 1])] / before
+            score += math.log10(chance)
+        assert math.isclose(scored[i], score, rel_tol=1e-5)
+
+
 def plain_distance(item, text):
     row = [0] * (len(text) + 1)
     for i, c in enumerate(item, 1):
