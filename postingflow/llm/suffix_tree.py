@@ -13,7 +13,7 @@ corpus, and their shares are mixed into what the tree expects.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import count, repeat
 
 import numpy as np
@@ -37,7 +37,7 @@ RUN_BITS = 48
 END = b"\n"
 OTHER, END_SYMBOL = 0, 1
 #: UTF-8 bytes of text in a block of documents that is numbered and scored at a time.
-BLOCK_BYTES = 16 * 1024 * 1024
+BLOCK_BYTES = 8 * 1024 * 1024
 #: Blocks are large rows, so their size is looked at after each of them.
 BLOCK_FILES = {"parquet.page.size.row.check.min": "1", "parquet.block.size": str(32 * 1024 * 1024)}
 
@@ -57,11 +57,20 @@ def unpacked(data: pa.Scalar, kind: type) -> np.ndarray:
     return np.ascontiguousarray(columns.T).view(kind)[:, 0]
 
 
+def packed_words(words: Iterable[bytes]) -> bytes:
+    return packed(np.frombuffer(b" ".join(words), np.uint8))
+
+
+def words_of(listed: pa.Scalar) -> list[bytes]:
+    joined = unpacked(listed, np.uint8).tobytes()
+    return joined.split(b" ") if joined else []
+
+
 def numbered(docs: DataFrame) -> DataFrame:
     """``docs`` (``doc_id``, boolean ``learn``, ``text``) split into words once, in blocks.
 
-    Each block lists its distinct ``words``, END first, with their ``counts``
-    in the texts to learn from; ``listed`` has the same words packed.  ``ids`` has all texts as places in that list,
+    Each block has its distinct words in ``listed``, packed and END first, with their
+    ``counts`` in the texts to learn from.  ``ids`` has all texts as places in that list,
     32 bits each and packed, every text followed by DEPTH ends; ``lengths`` are in words.
     """
     kind = next(f.dataType.simpleString() for f in docs.schema if f.name == "doc_id")
@@ -82,9 +91,8 @@ def numbered(docs: DataFrame) -> DataFrame:
             return pa.RecordBatch.from_arrays([
                 pa.array([block], pa.int64()), pa.array([doc_ids], pa.list_(id_type)), pa.array([learn], pa.list_(pa.bool_())),
                 pa.array([lengths], pa.list_(pa.int32())), pa.array([ids], pa.binary()),
-                pa.array([list(place)], pa.list_(pa.binary())), pa.array([counts], pa.list_(pa.int64())),
-                pa.array([packed(np.frombuffer(b" ".join(place), np.uint8))], pa.binary()),
-            ], names=["block", "doc_ids", "learn", "lengths", "ids", "words", "counts", "listed"])
+                pa.array([packed_words(place)], pa.binary()), pa.array([counts], pa.list_(pa.int64())),
+            ], names=["block", "doc_ids", "learn", "lengths", "ids", "listed", "counts"])
 
         for batch in batches:
             id_type = batch.column("doc_id").type
@@ -101,14 +109,10 @@ def numbered(docs: DataFrame) -> DataFrame:
             yield finished(id_type)
 
     return docs.select("doc_id", F.coalesce("learn", F.lit(False)).alias("learn"), "text").mapInArrow(
-        run, f"block bigint, doc_ids array<{kind}>, learn array<boolean>, lengths array<int>, ids binary, words array<binary>, counts array<bigint>, listed binary"
+        run, f"block bigint, doc_ids array<{kind}>, learn array<boolean>, lengths array<int>, ids binary, listed binary, counts array<bigint>"
     )
 
 
-def words_of(listed: pa.Scalar) -> list[bytes]:
-    return unpacked(listed, np.uint8).tobytes().split(b" ")
-
-
 def symbols_of(words: list[bytes], alphabet: dict[bytes, int]) -> np.ndarray:
     """The symbol of each word of a block, whose first is END."""
     found = np.fromiter(map(alphabet.get, words, repeat(OTHER)), np.uint16, len(words))
@@ -229,6 +233,51 @@ def fit_tree(blocks: DataFrame, alphabet: dict[bytes, int], single: np.ndarray)
     return tree
 
 
+def dealt(words: list[bytes], parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts ``words`` by the part that counts them, and where each part begins and ends."""
+    part = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)) % np.uint64(parts)
+    order = np.argsort(part, kind="stable")
+    return order, np.searchsorted(part[order], np.arange(parts + 1, dtype=np.uint64))
+
+
+def words_elsewhere(blocks: DataFrame, parts: int, least: float) -> DataFrame:
+    """How often each block's words occur in the texts to learn from of all other blocks.
+
+    Returns ``block``, ``part`` and packed ``elsewhere``, in the order of ``dealt``.
+    One row of each part has the number of its distinct words to learn from as
+    ``vocabulary``, and as ``frequent`` those that occur ``least`` times or more, and END.
+    """
+
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, listed, counts in zip(*batch.columns):
+                words, counts = words_of(listed), counts.values.to_numpy()
+                order, bounds = dealt(words, parts)
+                pieces = [(packed_words(words[i] for i in order[a:b]), packed(counts[order[a:b]])) for a, b in zip(bounds, bounds[1:])]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.full(parts, block.as_py())), pa.array(np.arange(parts, dtype=np.int32)), *(pa.array(c, pa.binary()) for c in zip(*pieces)),
+                ], names=["block", "part", "listed", "counts"])
+
+    def add(rows: pa.Table) -> pa.Table:
+        counts = [unpacked(c, np.int64) for c in rows["counts"]]
+        coded = pa.array((w for listed in rows["listed"] for w in words_of(listed)), pa.binary()).dictionary_encode()
+        place, own = coded.indices.to_numpy(), np.concatenate(counts)
+        totals = np.bincount(place, own).astype(np.int64)
+        pieces = np.split(totals[place] - own, np.cumsum([len(c) for c in counts])[:-1])
+        frequent = [{"word": w, "n": n} for w, n in zip(coded.dictionary.to_pylist(), totals.tolist()) if n >= least or w == END]
+        rest = len(rows) - 1
+        return pa.table({
+            "block": rows["block"], "part": rows["part"], "elsewhere": pa.array(map(packed, pieces), pa.binary()),
+            "vocabulary": pa.array([int((totals > 0).sum()), *[0] * rest], pa.int64()),
+            "frequent": pa.array([frequent, *[[]] * rest], pa.list_(pa.struct([("word", pa.binary()), ("n", pa.int64())]))),
+        })
+
+    counted = blocks.select("block", "listed", "counts").mapInArrow(count_words, "block bigint, part int, listed binary, counts binary")
+    return counted.groupBy("part").applyInArrow(
+        add, "block bigint, part int, elsewhere binary, vocabulary bigint, frequent array<struct<word: binary, n: bigint>>"
+    )
+
+
 def word_runs(ids: np.ndarray, words: list[bytes], token: np.ndarray) -> np.ndarray:
     """A hash of RUN_BITS of each token of a block with the word before it, then of each with the two before it, and so on to DEPTH."""
     hashed = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
@@ -240,14 +289,12 @@ def word_runs(ids: np.ndarray, words: list[bytes], token: np.ndarray) -> np.ndar
     return np.concatenate(found)
 
 
-def counts_elsewhere(blocks: DataFrame) -> DataFrame:
+def runs_elsewhere(blocks: DataFrame, parts: int) -> DataFrame:
     """How often each block's distinct word runs occur in the texts to learn from of all other blocks.
 
-    The hashes are dealt by range into as many parts as there are blocks, so no
-    task holds more than about a block's worth.  Returns ``block``, ``part`` and
+    The hashes are dealt to the parts by range.  Returns ``block``, ``part`` and
     packed ``elsewhere``: in order of ``part`` they are in order of the hashes.
     """
-    parts = max(1, blocks.count())
     edges = np.arange(1, parts, dtype=np.uint64) * np.uint64((1 << RUN_BITS) // parts)
 
     def count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -271,7 +318,7 @@ def counts_elsewhere(blocks: DataFrame) -> DataFrame:
         runs, counts = [np.cumsum(unpacked(r, np.uint64)) for r in rows["steps"]], [unpacked(r, np.uint32) for r in rows["counts"]]
         _, place = np.unique(np.concatenate(runs), return_inverse=True)
         own = np.concatenate(counts)
-        elsewhere = np.bincount(place, own).astype(np.uint64)[place] - own
+        elsewhere = np.bincount(place, own).astype(np.int64)[place] - own
         pieces = np.split(elsewhere, np.cumsum([len(r) for r in runs])[:-1])
         return rows.select(["block", "part"]).append_column("elsewhere", pa.array(map(packed, pieces), pa.binary()))
 
@@ -291,18 +338,15 @@ def score_texts(docs: DataFrame, weight: float = 0.1) -> DataFrame:
     followed the last two, takes ``weight`` of the probability that the tree gives.
 
     Counts of words and of their runs grow with the corpus, so no task holds them
-    all: each block of documents is sent the counts of those that other blocks have too.
+    all: each block of documents is sent what the others count of its own.
     """
     ship_package(docs.sparkSession)
     blocks = staged(numbered(docs), "numbered-texts", **BLOCK_FILES)
-    listed = blocks.select("block", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "w"))
-    counts = staged(
-        listed.groupBy(F.col("w.words").alias("word")).agg(F.sum("w.counts").alias("n"), F.collect_list(F.struct("block", "place")).alias("places")),
-        "word-counts",
-    )
-    tokens, vocabulary = counts.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    is_symbol = (F.col("n") >= max(1, SYMBOL_SHARE * tokens)) | (F.col("word") == F.lit(END))
-    frequent = {bytes(r["word"]): r["n"] for r in counts.where(is_symbol).select("word", "n").collect()}
+    parts = max(1, blocks.count())  # so that a task holds about a block's worth of each
+    tokens = blocks.select(F.explode("counts").alias("n")).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    counted = staged(words_elsewhere(blocks, parts, max(1, SYMBOL_SHARE * tokens)), "word-counts")
+    vocabulary = counted.agg(F.coalesce(F.sum("vocabulary"), F.lit(0))).first()[0]
+    frequent = {bytes(r["word"]): r["n"] for r in counted.select(F.explode("frequent").alias("f")).select("f.*").collect()}
     ends = frequent.pop(END, 0)
     names = sorted(frequent)
     alphabet = {w: i for i, w in enumerate(names, END_SYMBOL + 1)}
@@ -311,16 +355,16 @@ def score_texts(docs: DataFrame, weight: float = 0.1) -> DataFrame:
     tree = fit_tree(blocks, alphabet, single)
     own = np.log10(tokens + vocabulary + 1)
     among_others = np.log10(others + vocabulary - len(frequent) - (ends > 0) + 1)
-    shared = docs.sparkSession.sparkContext.broadcast((alphabet, single, tree))
+    shared = docs.sparkSession.sparkContext.broadcast((alphabet, tree))
 
     def score(block: pa.Table, sent: pa.Table) -> pa.Table:
-        alphabet, single, tree = shared.value
-        rare, runs = sent.filter(sent["part"].is_null()), sent.filter(sent["part"].is_valid()).sort_by("part")
+        alphabet, tree = shared.value
+        sent = sent.sort_by([("runs", "ascending"), ("part", "ascending")])["elsewhere"]
         lengths, doc_ids, learn, counts = (block[n].combine_chunks()[0].values for n in ("lengths", "doc_ids", "learn", "counts"))
         listed = words_of(block["listed"][0])
         symbols = symbols_of(listed, alphabet)
-        count_of = np.where(symbols == OTHER, counts.to_numpy(), single[symbols])
-        count_of[rare["place"].to_numpy()] = rare["n"].to_numpy()
+        count_of = counts.to_numpy().copy()
+        count_of[dealt(listed, parts)[0]] += np.concatenate([unpacked(n, np.int64) for n in sent[:parts]])
         alone = np.log10(count_of + 1)
         ids, lengths = unpacked(block["ids"][0], np.int32), lengths.to_numpy()
         row = symbol_row(ids, symbols)
@@ -329,7 +373,7 @@ def score_texts(docs: DataFrame, weight: float = 0.1) -> DataFrame:
         chance = 10.0 ** (tree.log10[tree.states(row), row[DEPTH:]] + np.where(symbols == OTHER, alone - among_others, 0)[ids])
         _, place = np.unique(word_runs(ids, listed, token), return_inverse=True)
         learned = np.repeat(learn.to_numpy(zero_copy_only=False), lengths + 1)
-        totals = np.bincount(place, np.tile(learned, DEPTH)) + np.concatenate([unpacked(n, np.uint64) for n in runs["elsewhere"]])
+        totals = np.bincount(place, np.tile(learned, DEPTH)) + np.concatenate([unpacked(n, np.int64) for n in sent[parts:]])
         seen = count_of[ids]
         for run in np.split(place, DEPTH):
             before = np.r_[ends, seen[:-1]]  # a text's first word follows ends only
@@ -346,9 +390,8 @@ def score_texts(docs: DataFrame, weight: float = 0.1) -> DataFrame:
             "score": pa.array(np.add.reduceat(np.log10(chance) * token, first)),
         })
 
-    asked = counts.where(~is_symbol & (F.size("places") > 1)).select(F.explode("places").alias("p"), "n").select("p.block", "p.place", "n")
-    asked = asked.unionByName(counts_elsewhere(blocks), allowMissingColumns=True)
+    sent = counted.select("block", "part", "elsewhere", F.lit(False).alias("runs")).unionByName(runs_elsewhere(blocks, parts).withColumn("runs", F.lit(True)))
     kind = next(f.dataType.simpleString() for f in docs.schema if f.name == "doc_id")
-    return blocks.drop("words").groupBy("block").cogroup(asked.groupBy("block")).applyInArrow(
+    return blocks.groupBy("block").cogroup(sent.groupBy("block")).applyInArrow(
         score, f"doc_id {kind}, learn boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
     )
